@@ -191,3 +191,21 @@ def approx_heavy_hashtags(spark: SparkSession, data_dir: str, share: float = 0.0
         args={"share": float(share)},
         counts=counts,
     )
+
+
+# ---- reference SQL (DuckDB) over a view ``message_envelopes`` -----------------
+
+MESSAGE_REDELIVERY_REPORT_SQL = (
+    "SELECT message_id, arg_min(publish_time, (received_at, publish_time)) AS publish_time, "
+    "min(received_at) AS first_received_at, count(*) AS deliveries, "
+    "(min(payload) <> max(payload) OR min(publish_time) <> max(publish_time)) AS payload_differs "
+    "FROM message_envelopes GROUP BY message_id"
+)
+LATE_MESSAGES_PER_WINDOW_SQL = (
+    "WITH first AS (SELECT message_id, arg_min(publish_time, received_at) AS publish_time, min(received_at) AS received_at "
+    "FROM message_envelopes GROUP BY message_id), w AS (SELECT *, time_bucket(INTERVAL 1 MINUTE, publish_time) AS window_start "
+    "FROM first) SELECT window_start, count(*) AS messages, "
+    "count(*) FILTER (WHERE received_at > window_start + INTERVAL 1 MINUTE) AS late_messages, "
+    "max(epoch(received_at - (window_start + INTERVAL 1 MINUTE))) FILTER (WHERE received_at > window_start + INTERVAL 1 MINUTE) "
+    "AS max_lateness_seconds FROM w GROUP BY window_start"
+)

@@ -144,3 +144,33 @@ def ingested_messages(spark: SparkSession, data_dir: str, box=S.WORLD) -> DataFr
     """The messages the ingest job publishes: located rows (repeats kept), reshaped."""
     use_utc(spark)
     return S.normalize_statuses(S.filter_bounding_box(status_feed(spark, data_dir), box))
+
+
+# ---- reference SQL (DuckDB) over a view ``status_feed`` -----------------------
+
+_DISTINCT_STATUSES = "(SELECT DISTINCT ON (status_id) * FROM status_feed)"
+
+STATUSES_PER_MINUTE_BY_LANG_SQL = (
+    "SELECT date_trunc('minute', created_at) AS minute, lang, count(*) AS statuses, "
+    f"count(DISTINCT \"user\".screen_name) AS users FROM {_DISTINCT_STATUSES} GROUP BY 1, 2"
+)
+MENTION_EDGES_SQL = (
+    "SELECT source, target, count(*) AS mentions, count(DISTINCT status_id) AS statuses FROM ("
+    "SELECT status_id, \"user\".screen_name AS source, unnest(entities.user_mentions).screen_name AS target "
+    f"FROM {_DISTINCT_STATUSES}) WHERE source IS NOT NULL AND target IS NOT NULL GROUP BY source, target"
+)
+TOP_MENTIONED_USERS_SQL = (
+    "SELECT target AS screen_name, count(*) AS mentions, count(DISTINCT status_id) AS statuses FROM ("
+    "SELECT status_id, unnest(entities.user_mentions).screen_name AS target "
+    f"FROM {_DISTINCT_STATUSES}) WHERE target IS NOT NULL GROUP BY target ORDER BY mentions DESC, screen_name LIMIT 100"
+)
+STATUSES_IN_BOX_SQL = (
+    "SELECT status_id, created_at, matched_by FROM (SELECT status_id, created_at, CASE "
+    "WHEN coalesce(coordinates.type = 'Point', false) THEN CASE WHEN coordinates.coordinates[1] BETWEEN -10 AND 60 "
+    "AND coordinates.coordinates[2] BETWEEN 36 AND 72 THEN 'point' END "
+    "WHEN place.bounding_box IS NOT NULL AND list_min([c[1] FOR c IN place.bounding_box.coordinates[1]]) <= 60 "
+    "AND list_max([c[1] FOR c IN place.bounding_box.coordinates[1]]) >= -10 "
+    "AND list_min([c[2] FOR c IN place.bounding_box.coordinates[1]]) <= 72 "
+    "AND list_max([c[2] FOR c IN place.bounding_box.coordinates[1]]) >= 36 THEN 'place' END AS matched_by "
+    "FROM status_feed) WHERE matched_by IS NOT NULL"
+)
