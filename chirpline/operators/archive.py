@@ -16,6 +16,7 @@ from chirpline.functions.javanum import (
     jvm_floating,
     jvm_integer,
 )
+from chirpline.functions.pinning import pin
 from chirpline.schemas import ARCHIVE_FIELDS
 
 # Reasons a line is rejected, in the order the fields are checked.
@@ -40,9 +41,8 @@ def with_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def extract_users(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """One ``usr`` row per line with at least four fields; shorter lines are skipped."""
-    parts = split_fields(F.col(value_col))
     return (
-        lines.select(parts.alias("parts"))
+        pin(lines, split_fields(F.col(value_col)), "parts", value_col)
         .where(F.size("parts") > 3)
         .select(field(F.col("parts"), 3).alias("usr"))
     )
@@ -69,8 +69,9 @@ def parse_tweets(lines: DataFrame, value_col: str = "value", keep: list[str] | N
     columns to carry along (for example ``source_file`` and ``line_no``).
     """
     keep = keep or []
-    parts = split_fields(F.col(value_col))
-    base = lines.select(*keep, F.col(value_col).alias("value"), parts.alias("parts"))
+    base = pin(
+        lines.select(*keep, F.col(value_col).alias("value")), split_fields(F.col("value")), "parts", *keep, "value"
+    )
     raw = {name: empty_to_null(field(F.col("parts"), i)) for i, name in enumerate(ARCHIVE_FIELDS)}
     typed = {
         "tweetid": jvm_integer(raw["tweetid"], "bigint"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from chirpline.functions import strict_json as J
+from chirpline.functions.pinning import pin
 
 _LONLAT = {"lon": "number", "lat": "number"}
 MESSAGE_SPEC = {
@@ -65,11 +66,10 @@ def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``payload`` and ``reason``.
     """
     keep = keep or []
-    staged = envelopes.select(
-        "message_id", "publish_time", "received_at", "payload", *keep,
-        J.parse(payload_text(F.col("payload"))).alias("_v"),
-        payload_text(F.col("payload")).alias("_text"),
+    texts_only = pin(
+        envelopes, payload_text(F.col("payload")), "_text", "message_id", "publish_time", "received_at", "payload", *keep
     )
+    staged = pin(texts_only, J.parse(F.col("_text")), "_v")
     v = F.col("_v")
     hashtags = J.value_of(v, "$.hashtags", "array<variant>")
     missing = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from chirpline.functions.pinning import pin
 from chirpline.operators import archive as A
 from chirpline.operators.counting import count_by, top_k
 from chirpline.sources.tables import archive_lines
@@ -166,10 +167,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_tweets_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: raw lines and distinct duplicate keys among them."""
-    parts = A.split_fields(F.col("value"))
     users = (
-        archive_lines(spark, data_dir)
-        .select(parts.alias("parts"))
+        pin(archive_lines(spark, data_dir), A.split_fields(F.col("value")), "parts", "value")
         .where(F.size("parts") > 3)
         .select(A.field(F.col("parts"), 3).alias("usr"), A.dedup_key(F.col("parts")).alias("dedup_key"))
     )
