@@ -2,7 +2,7 @@
 
 Catalyst pushes filters below projections and substitutes aliased expressions into
 them.  For a value used by many checks (a split line, a parsed JSON document) that
-would re-evaluate the expensive expression once per reference.  Emitting the value
+would re-evaluate the expensive expression once per use.  Emitting the value
 through a one-element ``explode`` creates a generator node that predicates cannot be
 pushed through, so the value is computed once per row and later expressions read the
 column.  Every input row yields exactly one output row.

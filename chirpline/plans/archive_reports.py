@@ -234,7 +234,7 @@ def _uniform(seed: int, *cols: str):
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------
+# ---- cross-check SQL (DuckDB) ---------------------------------------------------
 # The same reports in DuckDB SQL over a view ``archive_lines``, used to test the
 # Spark plans.  ``PARSED_ARCHIVE_CTE`` restates the converter's rules: split at |
 # with trailing empty fields dropped, JVM number grammar, defaults, first failure.

@@ -3,7 +3,7 @@
 Every model is fitted on a deterministic split (rows whose id is divisible by 10 are
 held out and never used for fitting) and applied to the held-out rows, so quality can
 be judged on data the model has not seen.  Features are hashed (fixed width, no
-vocabulary collected to the driver) except for topic clustering, whose vocabulary is
+vocabulary collected to the Spark driver) except for topic clustering, whose vocabulary is
 capped in size by the vectorizer.
 """
 

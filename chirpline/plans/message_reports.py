@@ -193,7 +193,7 @@ def approx_heavy_hashtags(spark: SparkSession, data_dir: str, share: float = 0.0
     )
 
 
-# ---- reference SQL (DuckDB) over a view ``message_envelopes`` -----------------
+# ---- cross-check SQL (DuckDB) over a view ``message_envelopes`` -----------------
 
 MESSAGE_REDELIVERY_REPORT_SQL = (
     "SELECT message_id, arg_min(publish_time, (received_at, publish_time)) AS publish_time, "

@@ -146,7 +146,7 @@ def ingested_messages(spark: SparkSession, data_dir: str, box=S.WORLD) -> DataFr
     return S.normalize_statuses(S.filter_bounding_box(status_feed(spark, data_dir), box))
 
 
-# ---- reference SQL (DuckDB) over a view ``status_feed`` -----------------------
+# ---- cross-check SQL (DuckDB) over a view ``status_feed`` -----------------------
 
 _DISTINCT_STATUSES = "(SELECT DISTINCT ON (status_id) * FROM status_feed)"
 

@@ -1,4 +1,4 @@
-"""Each report with reference SQL must equal DuckDB's answer over the same tables."""
+"""Each report with cross-check SQL must equal DuckDB's answer over the same tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def duck(data_root):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, data_root, name, sf):
+def test_matches_duckdb_sql(spark, duck, data_root, name, sf):
     data_dir = os.path.join(data_root, sf) if sf != "odd" else os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
         if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
     for table in TABLES:
