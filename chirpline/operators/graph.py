@@ -31,7 +31,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rou
     ``PR(v) = (1-d)/N + d * (sum_{u->v} PR(u) w(u,v)/W(u) + D/N)`` where ``W(u)``
     is u's outgoing weight and ``D`` the rank held by nodes without outgoing edges.
     Rounds stop when the largest change of any rank relative to its value is below
-    ``tol``.  Self-loops should be removed by the caller if they must not count.
+    ``tol``; if ``max_rounds`` do not get there, an error is raised.  Self-loops should be
+    removed by the caller if they must not count.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -50,7 +51,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rou
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         contrib = (
             ranks.select(F.col("node").alias("src"), "rank")
             .join(transitions, "src")
@@ -73,44 +74,42 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rou
         ranks = new.select("node", "has_out", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still changed by {stats['change']:.3g} after {max_rounds} rounds")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node (``node``) with the smallest node of its component.
 
-    ``links`` holds undirected pairs (``a``, ``b``).  Each round every node takes the
-    smallest label among itself and its neighbours; rounds stop when no label
-    changes, which takes about as many rounds as the graph's diameter.
+    ``links`` holds undirected pairs (``a``, ``b``).  The graph shrinks from round to
+    round: every node joins whichever of itself and its neighbours comes first in a
+    random order drawn anew for the round, and links then run between what is left,
+    until none are.  Each round removes a constant share of the nodes on average, so
+    rounds grow with the logarithm of the graph, whatever its diameter, and rounds run
+    until the labels are final.  A node without links is its own component.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = (
-        links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .union(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    ).checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offers = (
-            labels.select(F.col("node").alias("src"), "label")
-            .join(both, "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("offer"))
-        )
-        new = labels.join(offers, labels["node"] == offers["dst"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        new = _materialize(new)
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+    checkpoint_root(nodes.sparkSession)
+    links = _materialize(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    joined: list[DataFrame] = []
+    while not links.isEmpty():
+        order = lambda node: F.xxhash64(node, F.lit(len(joined)))
+        both = links.union(links.select("b", "a")).toDF("node", "other")
+        first = F.min_by("other", order("other"))
+        leader = F.when(F.min(order("other")) < order("node"), first).otherwise(F.col("node"))
+        joined.append(_materialize(both.groupBy("node").agg(leader.alias("leader"))))
+        to_a, to_b = joined[-1].toDF("a", "new_a"), joined[-1].toDF("b", "new_b")
+        moved = links.join(to_a, "a").join(to_b, "b").where("new_a <> new_b")
+        links = _materialize(moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
+    if not joined:
+        return nodes.select("node").distinct().withColumn("label", F.col("node"))
+    # From the last round back to the first, follow each leader to where it went later.
+    labels = joined.pop()
+    while joined:
+        later = labels.toDF("leader", "moved")
+        labels = _materialize(joined.pop().join(later, "leader", "left").select("node", F.coalesce("moved", "leader").alias("leader")))
+    smallest = labels.groupBy("leader").agg(F.min("node").alias("label"))
+    labels = labels.join(smallest, "leader").select("node", "label")
+    return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:
