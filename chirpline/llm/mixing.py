@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from chirpline.llm.text import count_words, documents, keep_once
+from chirpline.llm.text import count_words, documents
+from chirpline.session import keep_table
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -80,13 +81,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     share their place, so they are taken together.  Null sources are one source.
     """
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
-    docs = keep_once(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), place.alias("place")))
+    docs = keep_table(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), place.alias("place")))
     targets = source_targets(docs, weights, max_repeats)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = keep_once(targets.withColumn("copies", copies).withColumn("budget", F.col("target") - F.col("copies") * F.col("source_size")))
+    targets = keep_table(targets.withColumn("copies", copies).withColumn("budget", F.col("target") - F.col("copies") * F.col("source_size")))
     open_, budgets, found = docs, targets, targets
     for step in range(PASSES):
-        cut = keep_once(_thresholds(open_, budgets))
+        cut = keep_table(_thresholds(open_, budgets))
         found = found.alias("f").join(cut.alias("c"), F.col("f.source").eqNullSafe(F.col("c.source")), "left").select(
             "f.*", F.col("c.threshold").alias(f"below_{step}"), F.col("c.left").alias(f"left_{step}")
         )

@@ -10,7 +10,6 @@ import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chirpline.session import checkpoint_root
 from chirpline.sources.tables import read_table
 
 BLANK_RUN = r"[\x20\x09-\x0D]+"
@@ -41,30 +40,43 @@ def set_aside(df: DataFrame, *columns: Column, without: str = "") -> DataFrame:
     return df.select((F.struct(*kept) if kept else F.struct(F.lit(None).alias("_"))).alias("row"), *columns)
 
 
-def keep_once(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and go on from that copy.
-
-    For results that several later steps read: they are computed once, and a lost
-    executor costs no more than reading them again.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def words_of(text: str | None) -> list[bytes]:
     """Words of one text as UTF-8 with A-Z in lower case, for code that runs in Python tasks."""
     # bytes.lower() and bytes.split() know ASCII only, which is the rule above.
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def hash_words(vocabulary: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every task."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w) for w in vocabulary), np.uint64, len(vocabulary))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, so that sums and products of hashes stay uniform."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+class _Hashes(dict):
+    """Word hashes, computed at first sight; forgets all words once it holds a million."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 1_000_000:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+_HASHES = _Hashes()
+
+
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """The distinct ``size``-word shingles of a text as sorted 64-bit hashes.
+
+    A shorter text is one shingle of all its words; a text without words has none.
+    """
+    found = words_of(text)
+    h = np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    width = min(size, len(h))
+    if not width:
+        return h
+    rolled = mix(h[:len(h) - width + 1] + np.uint64(width))
+    for i in range(1, width):
+        rolled = mix(rolled * np.uint64(3) + h[i:len(h) - width + 1 + i])
+    return np.unique(rolled)
