@@ -3,8 +3,8 @@
 Both keep one row per node and one per edge, and each round is a join of the
 current node values with the edges followed by an aggregate per node, so the
 work of a round grows linearly with the graph and hub nodes are pre-combined by
-partial aggregation.  Each round's state is written with ``checkpoint()`` to the
-cluster's checkpoint folder, which cuts the lineage, so a lost executor never forces
+partial aggregation.  Each round's state is written as a table to the cluster's
+checkpoint folder, which cuts the lineage, so a lost executor never forces
 a replay of earlier rounds and plans stay one round deep.
 """
 
@@ -12,16 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from chirpline.session import checkpoint_root
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write one round's state to the checkpoint folder and continue from that copy.
-
-    A round reads the previous state twice (as the values sent along edges and as
-    the value kept), so without a cut the plan would double every round.
-    """
-    return df.checkpoint(eager=True)
+from chirpline.session import keep_table
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 500) -> DataFrame:
@@ -34,21 +25,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rou
     ``tol``; if ``max_rounds`` do not get there, an error is raised.  Self-loops should be
     removed by the caller if they must not count.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    transitions = (
+    transitions = keep_table(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-    ).checkpoint(eager=True)
-    nodes = (
+    )
+    nodes = keep_table(
         edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
         .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    ).checkpoint(eager=True)
+    )
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
@@ -66,7 +55,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rou
                 F.col("rank").alias("old"),
             )
         )
-        new = _materialize(new)
+        new = keep_table(new)
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
@@ -88,25 +77,24 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     rounds grow with the logarithm of the graph, whatever its diameter, and rounds run
     until the labels are final.  A node without links is its own component.
     """
-    checkpoint_root(nodes.sparkSession)
-    links = _materialize(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = keep_table(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     joined: list[DataFrame] = []
     while not links.isEmpty():
         order = lambda node: F.xxhash64(node, F.lit(len(joined)))
         both = links.union(links.select("b", "a")).toDF("node", "other")
         first = F.min_by("other", order("other"))
         leader = F.when(F.min(order("other")) < order("node"), first).otherwise(F.col("node"))
-        joined.append(_materialize(both.groupBy("node").agg(leader.alias("leader"))))
+        joined.append(keep_table(both.groupBy("node").agg(leader.alias("leader"))))
         to_a, to_b = joined[-1].toDF("a", "new_a"), joined[-1].toDF("b", "new_b")
         moved = links.join(to_a, "a").join(to_b, "b").where("new_a <> new_b")
-        links = _materialize(moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
+        links = keep_table(moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
     if not joined:
         return nodes.select("node").distinct().withColumn("label", F.col("node"))
     # From the last round back to the first, follow each leader to where it went later.
     labels = joined.pop()
     while joined:
         later = labels.toDF("leader", "moved")
-        labels = _materialize(joined.pop().join(later, "leader", "left").select("node", F.coalesce("moved", "leader").alias("leader")))
+        labels = keep_table(joined.pop().join(later, "leader", "left").select("node", F.coalesce("moved", "leader").alias("leader")))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("label"))
     labels = labels.join(smallest, "leader").select("node", "label")
     return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))

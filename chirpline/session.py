@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every chirpline session needs: UTC clock (all times in the data are UTC)
 # and adaptive execution so shuffle partition counts follow the data size.
@@ -60,3 +60,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def keep_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint root and go on from that copy.
+
+    For results that several later steps read: they are computed once, the plan stays
+    short, and a lost executor costs no more than reading the table again.  The tables
+    stay until the checkpoint root is cleared, because lazy results may still need them.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
