@@ -1,22 +1,22 @@
 """Toxicity: a support vector machine on a subsequence string kernel.
 
-The kernel compares words by the letter triples they have in common, in order but with
-gaps: a triple counts less the wider it is spread, so "i.d.i-o.t" and "idxiot" still
-resemble "idiot".  Words are compared with a few landmark words only (the Nyström
+The kernel compares strings by the letter triples they have in common, in order but with
+gaps: a triple counts less the wider it is spread, so "idxiot" and "i.d.i-o.t" still
+contain most of "idiot".  Words are compared with a few landmark strings only (the Nyström
 method), which turns the kernel into a short vector; a sentence takes the best match of
-its words with each landmark.  Landmarks are the words most typical of documents with the
-label.
+its words with each landmark.  Landmarks are the words and word beginnings most typical
+of documents with the label.
 
-Labels mark whole documents.  A toxic document needs one toxic sentence, so training
-alternates between choosing the most toxic sentence of each and fitting the machine on
-these against all sentences of the clean documents.  A document scores as its most toxic
-sentence.
+Labels mark whole documents, and one toxic sentence makes a document toxic.  Training
+begins with all sentences that resemble a landmark, fits the machine on these against all
+sentences of the clean documents, and keeps only the most toxic ones for the next turn.
+A document's score follows from its most toxic sentence and from how many are toxic.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -26,19 +26,23 @@ from chirpline.llm.quality_classifier import id_remainder, labelled_sample, with
 from chirpline.llm.text import documents
 from chirpline.sources.tables import read_table
 
-SAMPLE = 12_000
+SAMPLE = 8000
 SAMPLE_CHARS = 6_000
-LANDMARKS = 24
+LANDMARKS = 48
 DECAY = 0.7
-SPAN = 7
-#: Likeness to a landmark below which a word counts as unlike it.
-FLOOR = 0.5
+SPAN = 5
+#: Share of a landmark's weight that a word must contain; below it counts as unlike the landmark.
+FLOOR = 0.6
 MAX_WORD = 40
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
-_CODE = np.full(0x250, 27, np.int64)  # 27: a letter beyond a-z, 0: no letter
-_CODE[:128] = 0
+# 1 to 26 are a to z, 27 to 57 share the letters beyond, 0 is no letter; 58 and 59 mark the ends of a word.
+_CODE = 27 + np.arange(0x3000) % 31
+_CODE[:0xC0] = 0
 _CODE[[ord(c) for c in _LETTERS]] = np.arange(1, 27)
+_CODE[[ord("^"), ord("$")]] = 58, 59
+_TRIPLES = 1 << 15
+_NO_ENDS = {ord("^"): None, ord("$"): None}
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 _GAPS = [(i, j) for i in range(1, SPAN - 1) for j in range(1, SPAN - i)]
@@ -50,39 +54,48 @@ def sentences(text: str | None) -> list[list[str]]:
     return [s.split() for s in _SENTENCE_END.split(joined)]
 
 
-def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letter triples of the words with their weights: the word's number, the triple's code and the weight."""
-    codes = np.zeros((len(words), MAX_WORD + SPAN), np.int64)
-    for row, word in zip(codes, words):
-        points = np.frombuffer(word[:MAX_WORD].encode("utf-32-le", "surrogatepass"), np.uint32)
-        row[:len(points)] = _CODE[np.minimum(points, len(_CODE) - 1)]
+def _triples(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letter triples of strings with their weights: the string's number, the triple's code and the weight.
+
+    Characters other than letters do not count.  "^" stands for the beginning of a word, "$" for its end.
+    """
+    codes = np.zeros((len(strings), MAX_WORD + SPAN), np.int64)
+    for row, string in zip(codes, strings):
+        points = _CODE[np.minimum(np.frombuffer(string.encode("utf-32-le", "surrogatepass"), np.uint32), len(_CODE) - 1)]
+        points = points[points > 0][:MAX_WORD]
+        row[:len(points)] = points
     number, code, weight = [], [], []
     for i, j in _GAPS:
         x, y, z = codes[:, :MAX_WORD], codes[:, i:MAX_WORD + i], codes[:, i + j:MAX_WORD + i + j]
-        row, at = np.nonzero((x > 0) & (y > 0) & (z > 0))
+        row, at = np.nonzero(z)
         number.append(row)
-        code.append((x[row, at] * 28 + y[row, at]) * 28 + z[row, at])
+        code.append(((x[row, at] * 64 + y[row, at]) * 64 + z[row, at]) * 40503 % 262139 % _TRIPLES)
         weight.append(np.full(len(row), DECAY ** (i + j - 2)))
     return np.concatenate(number), np.concatenate(code), np.concatenate(weight)
 
 
-def kernel_vectors(words: list[str]) -> np.ndarray:
-    """Each word's weights by letter triple, scaled to length 1; their products are the kernel."""
-    number, code, weight = _triples(words)
-    out = np.zeros((len(words), 28**3), np.float32)
-    np.add.at(out, (number, code), weight)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+def kernel_vectors(strings: list[str]) -> np.ndarray:
+    """Each string's weights by letter triple; their products are the kernel."""
+    number, code, weight = _triples(strings)
+    out = np.zeros((len(strings), _TRIPLES), np.float32)
+    np.maximum.at(out, (number, code), weight)
+    return out
+
+
+def _inside(word: str) -> str:
+    return f"^{word.translate(_NO_ENDS)}$"
 
 
 class ToxicityModel:
     """Landmarks, the machine's weights and the calibration of its output."""
 
     def __init__(self, landmarks: list[str]) -> None:
-        self.marks = kernel_vectors(landmarks) if landmarks else np.zeros((1, 28**3), np.float32)
+        marks = kernel_vectors(landmarks or ["^"])
+        self.marks = marks / np.maximum((marks**2).sum(1, keepdims=True), 1e-9)  # 1 for a word that contains the whole landmark
         self.most = self.marks.max(0)
-        values, vectors = np.linalg.eigh(self.marks @ self.marks.T)
-        self.whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-        self.weights, self.bias, self.scale, self.shift = np.zeros(len(self.marks)), 0.0, 0.0, 0.0
+        values, vectors = np.linalg.eigh(self.marks @ marks.T + marks @ self.marks.T)
+        self.whiten = vectors / np.sqrt(np.maximum(values, 0.1)) @ vectors.T
+        self.weights, self.bias, self.scale = np.zeros(len(self.marks)), 0.0, np.zeros(3)
         self.known: dict[str, np.ndarray | None] = {}
 
     def _learn_words(self, words: list[str]) -> None:
@@ -92,16 +105,16 @@ class ToxicityModel:
         self.known.update(dict.fromkeys(words))
         for start in range(0, len(words), 5000):
             part = words[start:start + 5000]
-            number, code, weight = _triples(part)
+            strings = [_inside(w) for w in part]
+            number, code, weight = _triples(strings)
             # No landmark can be closer than if it had the largest weight of all at every triple.
             reach = np.bincount(number, weight * self.most[code], len(part))
-            near = np.flatnonzero(reach >= FLOOR * np.sqrt(np.bincount(number, weight**2, len(part))))
-            near = near[reach[near] > 0]
+            near = np.flatnonzero(reach >= FLOOR)
             for at in range(0, len(near), 500):
-                some = [part[i] for i in near[at:at + 500]]
-                for word, row in zip(some, kernel_vectors(some) @ self.marks.T):
+                some = near[at:at + 500]
+                for i, row in zip(some, kernel_vectors([strings[i] for i in some]) @ self.marks.T):
                     if row.max() >= FLOOR:
-                        self.known[word] = np.where(row >= FLOOR, row, 0)
+                        self.known[part[i]] = np.where(row >= FLOOR, row, 0)
 
     def vectors(self, text: str | None) -> np.ndarray:
         """The distinct kernel vectors of a text's sentences; sentences unlike any landmark share one of zeros."""
@@ -119,45 +132,72 @@ class ToxicityModel:
                 rows.append(np.max(near, axis=0))
         return np.array(rows) @ self.whiten
 
-    def fit(self, bags: list[np.ndarray], y: np.ndarray, rounds: int = 4, steps: int = 400) -> None:
-        """Alternate between choosing sentences and minimising the hinge loss, then calibrate on the documents."""
+    def fit(self, bags: list[np.ndarray], y: np.ndarray, rounds: int = 4, steps: int = 600) -> None:
+        """Choose sentences and minimise the hinge loss in turn, then calibrate on the documents."""
         clean = np.concatenate([b for b, label in zip(bags, y) if not label] or [np.zeros((1, len(self.weights)))])
-        toxic = [b for b, label in zip(bags, y) if label]
-        self.weights = self.whiten.sum(0)
-        for _ in range(rounds if toxic else 0):
-            x = np.concatenate([clean, [b[np.argmax(b @ self.weights)] for b in toxic]])
-            side = np.repeat([-1.0, 1.0], [len(clean), len(toxic)])
-            share = np.where(side > 0, 0.5 / len(toxic), 0.5 / len(clean))
+        # Sentences unlike any landmark say nothing about what makes a document toxic.
+        toxic = [near for b, label in zip(bags, y) if label and len(near := b[np.abs(b).max(1) > 1e-6])]
+        for turn in range(rounds if toxic else 0):
+            chosen = [b if not turn else b[(score := b @ self.weights) >= min(score.max(), -self.bias)] for b in toxic]
+            x = np.concatenate([clean, *chosen])
+            toxic_rows = len(x) - len(clean)
+            side = np.repeat([-1.0, 1.0], [len(clean), toxic_rows])
+            share = np.where(side > 0, 0.5 / toxic_rows, 0.5 / len(clean))
             w, c = np.zeros_like(self.weights), 0.0
             for step in range(steps):
                 wrong = share * side * (side * (x @ w + c) < 1)
-                rate = 1 / (1 + 0.02 * step)
-                w, c = w + rate * (x.T @ wrong - 0.002 * w), c + rate * wrong.sum()
+                rate = 4 / (1 + 0.02 * step)
+                w, c = w + rate * (x.T @ wrong - 0.0005 * w), c + rate * wrong.sum()
             self.weights, self.bias = w, c
-        top = np.array([(b @ self.weights).max() + self.bias for b in bags])
-        for _ in range(3000):
-            miss = y - 1 / (1 + np.exp(-self.scale * top - self.shift))
-            self.scale, self.shift = self.scale + 0.5 * (miss * top).mean(), self.shift + 0.5 * miss.mean()
+        x = np.array([self._summary(b) for b in bags])
+        for _ in range(6000):
+            miss = y - 1 / (1 + np.exp(-x @ self.scale))
+            self.scale = self.scale + x.T @ miss / len(y)
+
+    def _summary(self, sentence_vectors: np.ndarray) -> np.ndarray:
+        """Output for the most toxic sentence, how many sentences are toxic (as a logarithm), and 1."""
+        out = sentence_vectors @ self.weights + self.bias
+        return np.array([max(out.max(), -1.0), np.log1p((out > 0).sum()), 1.0])
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        top = np.array([(self.vectors(t) @ self.weights).max() + self.bias for t in texts])
-        return 1 / (1 + np.exp(-self.scale * top - self.shift))
+        x = np.array([self._summary(self.vectors(t)) for t in texts]).reshape(-1, 3)
+        return 1 / (1 + np.exp(-x @ self.scale))
+
+
+def _stems(word: str) -> list[str]:
+    """The word itself and its beginnings of four to six letters."""
+    return [f"^{word}$", *[f"^{word[:n]}" for n in (4, 5, 6) if len(word) >= n]]
 
 
-def typical_words(texts: list[str], y: np.ndarray, most: int = LANDMARKS) -> list[str]:
-    """Words of at least four letters that set documents with the label apart, the clearest first.
+def typical_strings(texts: list[str], y: np.ndarray, most: int = LANDMARKS) -> list[str]:
+    """Words and word beginnings that set documents with the label apart, the clearest first.
 
-    A word that is typical only because copies of one document repeat it hardly counts:
-    documents that begin alike are one.
+    A string counts in as many documents as it has different neighbours, at most, so copies
+    of one document do not make its words typical.  Strings that begin like one already
+    chosen are left out.
     """
-    toxic, clean, seen = Counter(), Counter(), set()
+    toxic, clean, around = Counter(), Counter(), defaultdict(set)
     for text, label in zip(texts, y):
-        if (start := (bool(label), text[:60])) not in seen:
-            seen.add(start)
-            (toxic if label else clean).update(set(re.findall(r"[^\W\d_]{4,}", text.lower())))
+        found = ["", *re.findall(r"[^\W\d_]+", text.lower()), ""]
+        (toxic if label else clean).update({s for w in set(found) if len(w) > 3 for s in _stems(w)})
+        if label:
+            for before, word, after in zip(found, found[1:], found[2:]):
+                if len(word) > 3:
+                    for s in _stems(word):
+                        around[s].add((before, after))
     n_toxic, n_clean = max(1, int(y.sum())), max(1, int(len(y) - y.sum()))
-    gain = {w: n / n_toxic - clean[w] / n_clean - np.sqrt(n) / n_toxic for w, n in toxic.items() if n > 2 and n / n_toxic > 4 * clean[w] / n_clean}
-    return sorted(gain, key=lambda w: (-gain[w], w))[:most]
+    gain = {}
+    for string, n in toxic.items():
+        n = min(n, len(around[string]))
+        if n > 2 and n / n_toxic > 10 * clean[string] / n_clean:
+            gain[string] = (n - np.sqrt(n)) / n_toxic - clean[string] / n_clean
+    chosen: list[str] = []
+    for string in sorted(gain, key=lambda s: (-gain[s], -len(s), s)):
+        if not any(string.startswith(c.rstrip("$")) or c.startswith(string.rstrip("$")) for c in chosen):
+            chosen.append(string)
+            if len(chosen) == most:
+                break
+    return chosen
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
@@ -168,7 +208,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityM
     """
     rows = labelled_sample(docs, labels, "toxic", learn, SAMPLE, SAMPLE_CHARS)
     y = rows["label"].to_numpy()
-    model = ToxicityModel(typical_words(rows["text"].tolist(), y))
+    model = ToxicityModel(typical_strings(rows["text"].tolist(), y))
     if len(rows):
         model.fit([model.vectors(t) for t in rows["text"]], y)
     model.known.clear()
