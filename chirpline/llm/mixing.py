@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from chirpline.llm.text import count_words, documents
+from chirpline.llm.text import count_words, documents, set_aside
 from chirpline.session import keep_table
 
 WEIGHTS = (5, 2, 1)
@@ -74,34 +74,38 @@ def _thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
-    """How many times the mix takes each document.
+    """``docs`` with how often the mix takes each row: ``copies``, 0 to ``max_repeats``.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size`` in words; the result has these and
-    ``source_size``, ``target`` and ``copies`` (0 to ``max_repeats``).  Rows with equal ids
-    share their place, so they are taken together.  Null sources are one source.
+    ``docs`` has ``doc_id``, ``source`` and ``size`` in words, and may have more columns.
+    ``source_size`` and ``target`` of its source are added as well; columns of these names are
+    replaced.  Rows with equal ids share their place, so they are taken together.  Null
+    sources are one source, and a null size is 0.
     """
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
-    docs = keep_table(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), place.alias("place")))
-    targets = source_targets(docs, weights, max_repeats)
-    copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = keep_table(targets.withColumn("copies", copies).withColumn("budget", F.col("target") - F.col("copies") * F.col("source_size")))
-    open_, budgets, found = docs, targets, targets
+    size = F.coalesce("size", F.lit(0)).cast("long").alias("size")
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - LEVEL_BITS * LEVELS).alias("place")
+    sizes = keep_table(docs.select("source", size, place))
+    targets = source_targets(sizes, weights, max_repeats)
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = keep_table(targets.withColumn("whole", whole).withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")))
+    same_source = F.col("a.source").eqNullSafe(F.col("b.source"))
+    open_, budgets, found = sizes, targets, targets
     for step in range(PASSES):
         cut = keep_table(_thresholds(open_, budgets))
-        found = found.alias("f").join(cut.alias("c"), F.col("f.source").eqNullSafe(F.col("c.source")), "left").select(
-            "f.*", F.col("c.threshold").alias(f"below_{step}"), F.col("c.left").alias(f"left_{step}")
+        found = found.alias("a").join(cut.alias("b"), same_source, "left").select(
+            "a.*", F.col("b.threshold").alias(f"below_{step}"), F.col("b.left").alias(f"left_{step}")
         )
         # What is left goes to documents beyond the threshold, each at most a quarter of it.
-        open_ = open_.alias("d").join(cut.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source"))).where(
+        open_ = open_.alias("a").join(cut.alias("b"), same_source).where(
             (F.col("place") >= F.col("threshold")) & (F.col("size") * 4 <= F.col("left"))
-        ).select("d.*")
+        ).select("a.*")
         budgets = cut.withColumnRenamed("left", "budget")
     taken = F.col("place") < F.col("below_0")
     for step in range(1, PASSES):
         taken = taken | ((F.col("place") < F.col(f"below_{step}")) & (F.col("size") * 4 <= F.col(f"left_{step - 1}")))
-    return docs.alias("d").join(found.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select(
-        "d.doc_id", "d.source", "size", "source_size", "target", (F.col("copies") + F.coalesce(taken, F.lit(False)).cast("int")).cast("int").alias("copies")
-    )
+    added = ["source_size", "target", "copies"]
+    rows = set_aside(docs.drop(*added), F.col("source"), size, place)
+    copies = (F.col("whole") + F.coalesce(taken, F.lit(False)).cast("int")).cast("int").alias("copies")
+    return rows.alias("a").join(found.alias("b"), same_source).select("row.*", "source_size", "target", copies)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
