@@ -12,6 +12,9 @@ All steps are built-in expressions over one row; nothing is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from chirpline.functions.pinning import pin
@@ -37,12 +40,20 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line passes the three rules; lines without a word do."""
+def has_boilerplate(text: Column) -> Column:
+    """Whether one of the phrases is in ``text``, in any case."""
+    return reduce(or_, [F.contains(F.lower(text), F.lit(phrase)) for phrase in BOILERPLATE])
+
+
+def line_passes(line: Column, suspect: Column) -> Column:
+    """Whether a line passes the three rules; lines without a word do.
+
+    Phrases are looked for only if ``suspect`` says that the whole text has one.
+    """
     n = _matches(line, WORD)
     noisy = _matches(line, MARK_RUN) * 5 > n
     menu = _matches(line, SEPARATOR) * 4 > n
-    furniture = F.lower(line).rlike("|".join(BOILERPLATE))
+    furniture = suspect & has_boilerplate(line)
     return (n == 0) | ~(noisy | menu | furniture)
 
 
@@ -77,8 +88,11 @@ def with_line_rules(df: DataFrame, text: str = "text", name: str = "rules") -> D
         F.transform("starts", lambda s, i: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - s, F.lit(WINDOW)))),
         F.lit(0).cast("long"), lambda acc, x: acc + x,
     )
-    df = pin(df, F.split("text", "\n"), "lines", "row", "text", "n_words", F.coalesce(covered, F.lit(0)).alias("n_repeat_words"))
-    df = pin(df, F.array_join(F.filter("lines", line_passes), "\n"), "cleaned", "row", "text", "n_words", "n_repeat_words", "lines")
+    df = pin(
+        df, F.split("text", "\n"), "lines", "row", "text", "n_words", F.coalesce(covered, F.lit(0)).alias("n_repeat_words"),
+        has_boilerplate(F.col("text")).alias("suspect"),
+    )
+    df = pin(df, F.array_join(F.filter("lines", lambda line: line_passes(line, F.col("suspect"))), "\n"), "cleaned", "row", "text", "n_words", "n_repeat_words", "lines")
     full = F.filter("lines", lambda line: line.rlike(WORD))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * round(100 * MAX_REPEATED))
     lost = F.char_length("text") - F.char_length("cleaned")
