@@ -34,6 +34,8 @@ from chirpline.session import keep_table
 #: N-grams that are put last in the common order; their list is sent to every task.
 FREQUENT = 100_000
 ROUNDS = 2
+#: Ids of this many documents at most are sent to every task; more are joined by a shuffle.
+MOST_BROADCAST = 2_000_000
 _CHUNK = 2_000_000
 
 
@@ -137,14 +139,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     block = keep_table(columns.join(shared, "ngram").distinct())
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = nodes.join(block.select("node").distinct(), "node")
-    rows = keep_table(docs.join(chosen, "doc_id").select("node", "text").mapInPandas(_sets(words), "node long, row binary"))
 
     def linked(pairs: DataFrame) -> DataFrame:
+        pairs = keep_table(pairs.select("a", "b"))
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        chosen = keep_table(nodes.join(needed, "node"))
+        if chosen.count() <= MOST_BROADCAST:
+            chosen = F.broadcast(chosen)
+        # Repeated ids can repeat a document, but its row is the same.
+        texts = docs.join(chosen, "doc_id").select("node", "text")
+        rows = keep_table(texts.mapInPandas(_sets(words), "node long, row binary")).dropDuplicates(["node"])
         a, b = rows.toDF("a", "row_a"), rows.toDF("b", "row_b")
-        return keep_table(pairs.select("a", "b").join(a, "a").join(b, "b").mapInPandas(_reach(percent), "a long, b long"))
+        return keep_table(pairs.join(a, "a").join(b, "b").mapInPandas(_reach(percent), "a long, b long"))
 
-    all_nodes = rows.select("node").distinct()
+    all_nodes = keep_table(block.select("node").distinct())
     links, groups = None, all_nodes.withColumn("label", F.col("node"))
     for turn in range(ROUNDS):
         here = block.join(groups, "node")
@@ -152,10 +160,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         pairs = (
             here.join(lead, "ngram").where("label <> lead.label")
             .select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("lead.node").alias("b"), F.col("lead.n").alias("n_b"))
-            .where(_sizes_allow(percent)).groupBy("a", "b").count()
+            .where(_sizes_allow(percent)).groupBy("a", "b", "n_a").count()
         )
-        best = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        new = linked(best)
+        # Only rows that share half of their block are likely to link; the last step misses none.
+        likely = pairs.where(F.col("count") * 2 * 100 >= F.col("n_a") * (100 - percent))
+        new = linked(likely.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         links = new if links is None else links.union(new)
         groups = keep_table(connected_components(all_nodes, links))
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from chirpline.llm.quality_classifier import id_remainder
-from chirpline.llm.text import _HASHES, documents, mix, words_of
+from chirpline.llm.text import documents, hash_words, mix, words_of
 from chirpline.session import keep_table
 
 #: Words with their own overall probability; their counts are sent to every task.
@@ -36,7 +36,7 @@ FREQUENT = 50_000
 SPREAD = 0.95
 _CHUNK_WORDS, _CHUNK_DOCS = 2_000_000, 30_000
 _LOWEST, _STEPS = -14.0, 65_535
-END = _HASHES[b""]  # the end of a text, also the context of its first word
+END = hash_words([b""])[0]  # the end of a text, also the context of its first word
 
 
 def quantise(log_probability: np.ndarray) -> np.ndarray:
@@ -131,7 +131,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, lis
     for batch in batches:
         for doc_id, held_out, part, text in zip(batch["doc_id"], batch["held_out"], batch["part"], batch["text"]):
             found = words_of(text)
-            texts.append(np.append(np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found)), np.uint64(END)))
+            texts.append(hash_words([*found, b""]))
             rows.append((doc_id, held_out, part))
             held += len(found) + 1
             if held >= _CHUNK_WORDS or len(rows) >= _CHUNK_DOCS:
@@ -155,7 +155,7 @@ def _deal(known: WordCounts, shards: int):
         for number, (docs, texts) in enumerate(_chunks(batches)):
             lengths = np.array([len(t) for t in texts])
             word = np.concatenate(texts)
-            context = np.append(np.uint64(END), word[:-1])  # texts end with the end mark, so each begins after one
+            context = np.append(END, word[:-1])  # texts end with the end mark, so each begins after one
             doc = np.repeat(np.arange(len(texts)), lengths)
             counts = known.look_up(word)
             before = np.append(known.look_up(np.array([END], np.uint64)), counts[:-1])

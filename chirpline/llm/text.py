@@ -53,17 +53,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Hashes(dict):
-    """Word hashes, computed at first sight; forgets all words once it holds a million."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _Hashes()
+def hash_words(found: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every task."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -71,12 +63,15 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
     A shorter text is one shingle of all its words; a text without words has none.
     """
-    found = words_of(text)
-    h = np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    h = hash_words(words_of(text))
     width = min(size, len(h))
     if not width:
         return h
-    rolled = mix(h[:len(h) - width + 1] + np.uint64(width))
+    # A word counts by its place: word hashes are random, so their sums under odd factors are too.
+    rolled = h[:len(h) - width + 1].copy()
     for i in range(1, width):
-        rolled = mix(rolled * np.uint64(3) + h[i:len(h) - width + 1 + i])
-    return np.unique(rolled)
+        rolled *= np.uint64(0x9E3779B97F4A7C15)
+        rolled += h[i:len(h) - width + 1 + i]
+    rolled = mix(rolled)
+    rolled.sort()
+    return rolled[np.append(True, rolled[1:] != rolled[:-1])]
