@@ -16,11 +16,12 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from chirpline.llm.text import documents
+from chirpline.llm.text import documents, words_of
 from chirpline.session import keep_table
 
 SEQUENCE = 4096
@@ -43,17 +44,22 @@ _IDS: dict[bytes, bytes] = {}
 
 
 def token_ids(texts: list[str], path: str) -> Iterator[bytes]:
-    """Ids of each text as little-endian unsigned 32-bit numbers, for tokenizers that drop white space."""
+    """Ids of each text as little-endian unsigned 32-bit numbers, for tokenizers that drop white space and case."""
     tokenizer = _tokenizer(path)
     for text in texts:
-        found = text.encode("utf-8", "surrogatepass").split()
-        new = list({w for w in found if w not in _IDS})
-        if len(_IDS) + len(new) > 1_000_000:
+        found = words_of(text)
+        new = {w for w in found if w not in _IDS}
+        if len(_IDS) + 2 * len(new) > 1_000_000:
             _IDS.clear()
-            new = list(set(found))
-        encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        for word, e in zip(new, encoded):
-            _IDS[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+            new = set(found)
+        # A mark after a letter is a token of its own, so "word," needs no more than "word" and ",".
+        ended = {w for w in new if w[-1:] in b".," and w[-2:-1].isalpha()}
+        parts = [w for w in {b".", b",", *(w[:-1] for w in ended), *(new - ended)} if w not in _IDS]
+        encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in parts], add_special_tokens=False)
+        for word, e in zip(parts, encoded):
+            _IDS[word] = np.array(e.ids, "<u4").tobytes()
+        for word in ended:
+            _IDS[word] = _IDS[word[:-1]] + _IDS[word[-1:]]
         yield b"".join(map(_IDS.__getitem__, found))
 
 
@@ -159,7 +165,7 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int
     """Pack whole texts into sequences of at most ``sequence`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; ``tokenizer`` is the file of a tokenizer that drops
-    white space.  Every text, also an empty or null one, ends with ``end_id``.  The result
+    white space and case and separates letters from marks.  Every text, also an empty or null one, ends with ``end_id``.  The result
     has a row per piece: where it lies in its document (``start``, ``length``), the CRC-32
     of its ids, and its place in a sequence (``sequence_id``, ``offset``).  Repeated rows are
     packed as often as they occur.
