@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,7 +52,11 @@ _GAPS = [(i, j) for i in range(1, SPAN - 1) for j in range(1, SPAN - i)]
 def sentences(text: str | None) -> list[list[str]]:
     """Words of each sentence in lower case; letters set apart by blanks are one word."""
     joined = _SPELLED.sub(lambda m: m[0].replace(" ", ""), (text or "").lower())
-    return [s.split() for s in _SENTENCE_END.split(joined)]
+    found = [s.split() for s in _SENTENCE_END.split(joined)]
+    if any(len(w) > MAX_WORD for s in found for w in s):
+        # Long strings without a blank are looked at in overlapping parts.
+        found = [[w[i:i + MAX_WORD] for w in s for i in range(0, len(w), MAX_WORD // 2) if not i or i + MAX_WORD // 2 < len(w)] for s in found]
+    return found
 
 
 def _triples(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +98,7 @@ class ToxicityModel:
         marks = kernel_vectors(landmarks or ["^"])
         self.marks = marks / np.maximum((marks**2).sum(1, keepdims=True), 1e-9)  # 1 for a word that contains the whole landmark
         self.most = self.marks.max(0)
+        self.columns = np.ascontiguousarray(self.marks.T)
         values, vectors = np.linalg.eigh(self.marks @ marks.T + marks @ self.marks.T)
         self.whiten = vectors / np.sqrt(np.maximum(values, 0.1)) @ vectors.T
         self.weights, self.bias, self.scale = np.zeros(len(self.marks)), 0.0, np.zeros(3)
@@ -100,37 +106,37 @@ class ToxicityModel:
 
     def _learn_words(self, words: list[str]) -> None:
         """Likeness of new words to the landmarks; None for words unlike all of them."""
-        if len(self.known) > 500_000:
-            self.known.clear()
         self.known.update(dict.fromkeys(words))
         for start in range(0, len(words), 5000):
             part = words[start:start + 5000]
-            strings = [_inside(w) for w in part]
-            number, code, weight = _triples(strings)
+            number, code, weight = _triples([_inside(w) for w in part])
             # No landmark can be closer than if it had the largest weight of all at every triple.
             reach = np.bincount(number, weight * self.most[code], len(part))
-            near = np.flatnonzero(reach >= FLOOR)
-            for at in range(0, len(near), 500):
-                some = near[at:at + 500]
-                for i, row in zip(some, kernel_vectors([strings[i] for i in some]) @ self.marks.T):
-                    if row.max() >= FLOOR:
-                        self.known[part[i]] = np.where(row >= FLOOR, row, 0)
-
-    def vectors(self, text: str | None) -> np.ndarray:
-        """The distinct kernel vectors of a text's sentences; sentences unlike any landmark share one of zeros."""
-        found = sentences(text)
-        # Long strings without a blank are looked at in overlapping parts.
-        cut = lambda w: [w] if len(w) <= MAX_WORD else [w[i:i + MAX_WORD] for i in range(0, len(w), MAX_WORD // 2)]
-        found = [[p for w in s for p in cut(w)] if any(len(w) > MAX_WORD for w in s) else s for s in found]
-        new = list({w for s in found for w in s if w not in self.known})
-        if new:
-            self._learn_words(new)
-        rows = [np.zeros(len(self.marks))]
-        for s in found:
-            near = [v for w in s if (v := self.known.get(w)) is not None]
-            if near:
-                rows.append(np.max(near, axis=0))
-        return np.array(rows) @ self.whiten
+            some = (reach >= FLOOR)[number]
+            number, code, weight = number[some], code[some], weight[some]
+            order = np.lexsort((-weight, code, number))
+            number, code, weight = number[order], code[order], weight[order]
+            first = np.append(True, (number[1:] != number[:-1]) | (code[1:] != code[:-1]))[:len(number)]
+            number, code, weight = number[first], code[first], weight[first]
+            near, starts = np.unique(number, return_index=True)
+            if len(near):
+                rows = np.add.reduceat(weight[:, None] * self.columns[code], starts)
+                for i in np.flatnonzero(rows.max(1) >= FLOOR):
+                    self.known[part[near[i]]] = np.where(rows[i] >= FLOOR, rows[i], 0)
+
+    def vectors(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Per text the kernel vectors of its sentences; those unlike any landmark share one of zeros."""
+        for start in range(0, len(texts), 500):
+            found = [sentences(t) for t in texts[start:start + 500]]
+            words = {w for text in found for s in text for w in s}
+            if len(self.known) + len(words) > 500_000:
+                self.known.clear()
+            if new := [w for w in words if w not in self.known]:
+                self._learn_words(new)
+            near = {w: v for w in words if (v := self.known[w]) is not None}
+            for text in found:
+                rows = [np.max([near[w] for w in s if w in near], axis=0) for s in text if not near.keys().isdisjoint(s)]
+                yield np.array([np.zeros(len(self.marks)), *rows]) @ self.whiten
 
     def fit(self, bags: list[np.ndarray], y: np.ndarray, rounds: int = 4, steps: int = 600) -> None:
         """Choose sentences and minimise the hinge loss in turn, then calibrate on the documents."""
@@ -160,7 +166,7 @@ class ToxicityModel:
         return np.array([max(out.max(), -1.0), np.log1p((out > 0).sum()), 1.0])
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        x = np.array([self._summary(self.vectors(t)) for t in texts]).reshape(-1, 3)
+        x = np.array([self._summary(v) for v in self.vectors(list(texts))]).reshape(-1, 3)
         return 1 / (1 + np.exp(-x @ self.scale))
 
 
@@ -210,7 +216,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityM
     y = rows["label"].to_numpy()
     model = ToxicityModel(typical_strings(rows["text"].tolist(), y))
     if len(rows):
-        model.fit([model.vectors(t) for t in rows["text"]], y)
+        model.fit(list(model.vectors(rows["text"].tolist())), y)
     model.known.clear()
     return model
 
