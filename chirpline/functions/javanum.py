@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Integers: optional sign, ASCII digits, nothing else (no padding, no exponent).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Floating point as the JVM reads it: optional padding (characters up to U+0020),
 # optional sign, then NaN, Infinity, a decimal with optional exponent, or a hex
@@ -20,7 +20,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL = r"(([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?"
 _HEX = r"0[xX](([0-9a-fA-F]+\.?)|([0-9a-fA-F]*\.[0-9a-fA-F]+))[pP][+-]?[0-9]+"
 FLOAT_PATTERN = (
-    r"^[\x00-\x20]*[+-]?(NaN|Infinity|((" + _DECIMAL + "|" + _HEX + r")[fFdD]?))[\x00-\x20]*$"
+    r"^[\x00-\x20]*[+-]?(NaN|Infinity|((" + _DECIMAL + "|" + _HEX + r")[fFdD]?))[\x00-\x20]*\z"
 )
 
 # Times the tweet table accepts: a date, optionally a space or T and a time of day,
@@ -28,11 +28,11 @@ FLOAT_PATTERN = (
 TABLE_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 # The archive's own time layout, used by the per-day reports.
-ARCHIVE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ARCHIVE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def empty_to_null(col: Column) -> Column:

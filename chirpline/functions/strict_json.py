@@ -49,8 +49,12 @@ def is_object(node: Column) -> Column:
 
 
 def is_single_object(text: Column, node: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (no trailing text after it)."""
-    return is_object(node) & F.rtrim(text).endswith("}")
+    """True when ``text`` is exactly one JSON object, with nothing but white space around it.
+
+    The parser stops after the first value.  In brackets, text after the object breaks the array or adds to it.
+    """
+    alone = F.size(as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))) == 1
+    return is_object(node) & F.coalesce(alone, F.lit(False))
 
 
 def _present(node: Column) -> Column:

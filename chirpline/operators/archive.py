@@ -25,7 +25,7 @@ REJECT_ORDER = ["tweetid", "longitude", "latitude", "favourites", "sentiment"]
 
 def split_fields(value: Column) -> Column:
     """The fields of a raw line, trailing empty fields removed."""
-    return F.split(F.regexp_replace(value, r"\|+$", ""), r"\|")
+    return F.split(F.regexp_replace(value, r"\|+\z", ""), r"\|")
 
 
 def field(parts: Column, index: int) -> Column:

@@ -38,7 +38,7 @@ def _held_out(id_col: str) -> F.Column:
     return (F.col(id_col) != 0) & (F.col(id_col) % 10 == 0)
 
 
-def sentiment_model(spark: SparkSession, data_dir: str, features: int = 1 << 16, reg: float = 0.3) -> DataFrame:
+def sentiment_model(spark: SparkSession, data_dir: str, features: int = 1 << 16, reg: float = 0.001) -> DataFrame:
     """Predicted sentiment of held-out archive tweets from their content (hashed words, ridge regression)."""
     use_utc(spark)
     rows = A.rated_sentiment(kept_archive(spark, data_dir, keep=["source_file", "line_no"]))
@@ -49,7 +49,8 @@ def sentiment_model(spark: SparkSession, data_dir: str, features: int = 1 << 16,
     test = labelled.where(_held_out("tweetid"))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="content", outputCol="words", pattern=r"\s+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
+        Normalizer(inputCol="counts", outputCol="features"),  # so that long tweets do not outweigh the others
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                          maxIter=50, standardization=False, solver="l-bfgs"),
     ])

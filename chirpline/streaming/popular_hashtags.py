@@ -58,10 +58,15 @@ def _window_column(length_min: float, slide_min: float) -> tuple:
 def windowed_hashtag_counts(envelopes: DataFrame, length_min: float = 1, slide_min: float = 1,
                             delay_seconds: int = 0, prefix: str = M.SPAM_PREFIX,
                             margin_seconds: int = 60) -> DataFrame:
-    """Streaming counts per (``window``, ``hashtag``), emitted once per closed window."""
-    watermarked = envelopes.withWatermark("publish_time", f"{int(delay_seconds + margin_seconds)} seconds")
-    first = watermarked.dropDuplicatesWithinWatermark(["message_id"])
-    good = M.decoded(M.decode(first)).select("publish_time", "received_at", "usr", "hashtags")
+    """Streaming counts per (``window``, ``hashtag``), emitted once per closed window.
+
+    A message may arrive until its window's end plus the delay, so windows stay open for
+    their whole length, the delay and a margin behind the newest message.  Deliveries
+    that are late for a window are left out before repeated ones are, whatever their order.
+    """
+    open_seconds = int(round(length_min * 60)) + int(delay_seconds) + int(margin_seconds)
+    watermarked = envelopes.withWatermark("publish_time", f"{open_seconds} seconds")
+    good = M.decoded(M.decode(watermarked)).select("message_id", "publish_time", "received_at", "usr", "hashtags")
     window_col, sparse_len = _window_column(length_min, slide_min)
     windowed = good.withColumn("window", window_col)
     end = F.col("window.end")
@@ -69,7 +74,11 @@ def windowed_hashtag_counts(envelopes: DataFrame, length_min: float = 1, slide_m
         end = F.col("window.start") + F.expr(f"INTERVAL {sparse_len} SECONDS")
         windowed = windowed.where(F.col("publish_time") < end)
     deadline = end + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    counted = windowed.where(F.col("received_at") <= deadline).drop("publish_time")
+    start = F.unix_micros("window.start")
+    on_time = windowed.where(F.col("received_at") <= deadline).select("message_id", "publish_time", "usr", "hashtags", start.alias("start"))
+    # Repeated deliveries are told by the publish time's watermark, so the window is put back afterwards.
+    once = on_time.dropDuplicatesWithinWatermark(["message_id", "start"])
+    counted = once.withColumn("window", window_col).where(F.col("start") == start).drop("publish_time")
     tags = M.explode_hashtags(M.filter_spam_users(counted, prefix), "window")
     counts = tags.groupBy("window", "hashtag").count()
     window_end = end if sparse_len is None else (
