@@ -113,9 +113,14 @@ def wrong_shape(node: Column, spec) -> Column:
     return present & ~_scalar_ok(kind(node), spec)
 
 
-def text_of(node: Column, key: str) -> Column:
-    """The text under ``key``; numbers are rendered as their text."""
-    return F.try_variant_get(node, f"$.{key}", "string")
+#: How ``schema_of_variant`` names the values that fit a spec, as patterns.
+_KIND_PATTERNS = {"string": "STRING", "bigint": "BIGINT", "number": r"(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))", "boolean": "BOOLEAN"}
+
+
+def shape_pattern(spec: dict) -> str:
+    """A pattern for what ``schema_of_variant`` says of an object that fits ``spec``, for SQL text."""
+    fields = [f"{key}: ({shape_pattern(sub) if isinstance(sub, dict) else _KIND_PATTERNS[sub]}|VOID)" for key, sub in spec.items()]
+    return f"OBJECT<(({'|'.join(fields)})(, |(?=>)))*>"
 
 
 def value_of(node: Column, path: str, spark_type: str) -> Column:

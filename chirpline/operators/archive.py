@@ -33,12 +33,6 @@ def field(parts: Column, index: int) -> Column:
     return F.get(parts, F.lit(index))
 
 
-def with_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``parts`` (the split fields) and ``n_fields`` to raw lines."""
-    parts = split_fields(F.col(value_col))
-    return lines.withColumn("parts", parts).withColumn("n_fields", F.size("parts"))
-
-
 def extract_users(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """One ``usr`` row per line with at least four fields; shorter lines are skipped."""
     return (

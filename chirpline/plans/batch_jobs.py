@@ -1,4 +1,4 @@
-"""The four archive batch jobs, file to file, plus the archive-to-table load.
+"""The four archive batch jobs, file to file, plus loads of files into the tweet tables.
 
 Each job has a pure transform (lines in, DataFrame out), a ``run_*`` function that
 reads text files by glob and writes unordered, headerless text shards, and a
@@ -8,6 +8,8 @@ report form over the ``archive_lines`` table.  Run from the command line with::
     python -m chirpline.plans.batch_jobs active-users 'in/*.psv' out/ --min-tweets 2
     python -m chirpline.plans.batch_jobs remove-duplicates 'in/*.psv' out/
     python -m chirpline.plans.batch_jobs convert-to-json 'in/*.psv' out/
+    python -m chirpline.plans.batch_jobs archive-to-table 'in/*.psv' bqdemo
+    python -m chirpline.plans.batch_jobs load-new-files 'in/*.json' bqdemo
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from chirpline.functions.javanum import table_time
 from chirpline.operators import archive as A
 from chirpline.operators.counting import count_by, filter_min_count, format_pairs
-from chirpline.plans.tables import LOADED_TABLE, append_by_name, create_table
+from chirpline.plans.tables import DEFAULT_DATABASE, LOADED_TABLE, append_load, load_new_files, rows_of_load
 from chirpline.schemas import TWEET_TABLE
-from chirpline.session import get_session, use_utc
+from chirpline.session import get_session, keep_table, use_utc
 from chirpline.sources.tables import archive_lines
-from chirpline.sources.text import read_lines, write_lines
+from chirpline.sources.text import read_lines, read_numbered_lines, write_lines
 
 
 # ---- transforms -------------------------------------------------------------
@@ -119,24 +121,23 @@ def run_remove_duplicates(spark: SparkSession, input_glob: str, output_dir: str,
 
 
 def run_convert_to_json(spark: SparkSession, input_glob: str, output_dir: str, rejects_dir: str | None = None) -> None:
-    lines = read_lines(spark, input_glob, with_source=True)
-    kept, rejects = convert_to_json(lines, keep=["source_file"])
+    kept, rejects = convert_to_json(read_numbered_lines(spark, input_glob), keep=["source_file", "line_no"])
     write_lines(tweet_json_text(kept), output_dir)
     rejects.write.mode("errorifexists").json(rejects_dir or output_dir.rstrip("/") + "_rejects")
 
 
-def run_archive_to_table(spark: SparkSession, input_glob: str, table: str = LOADED_TABLE,
-                         quarantine_dir: str | None = None, rejects_dir: str | None = None) -> None:
-    """Convert raw archive files and append them to the tweet table in one run."""
+def archive_to_table(spark: SparkSession, lines: DataFrame, database: str = DEFAULT_DATABASE) -> str:
+    """Convert raw archive lines and append them to the tweet table in one load; returns its id.
+
+    Rows the table cannot hold go to ``archive_quarantine`` and lines the converter
+    rejects to ``archive_rejects``, each with file, line number and reason.
+    """
     use_utc(spark)
-    lines = read_lines(spark, input_glob, with_source=True)
-    kept, rejects = convert_to_json(lines, keep=["source_file"])
-    loaded, quarantine = type_for_table(kept, keep=["source_file", "key", "tweetid"])
-    create_table(spark, table, TWEET_TABLE)
-    append_by_name(loaded, table)
-    base = table.replace(".", "_")
-    quarantine.write.mode("errorifexists").json(quarantine_dir or f"{base}_quarantine")
-    rejects.write.mode("errorifexists").json(rejects_dir or f"{base}_rejects")
+    origin = ["source_file", "line_no"]
+    parsed = keep_table(A.parse_tweets(lines, keep=origin))
+    loaded, quarantine = type_for_table(A.kept_tweets(parsed), keep=origin)
+    rejects = A.rejected_lines(parsed).select(*origin, "value", F.col("reject_reason").alias("reason"))
+    return append_load(spark, database, {LOADED_TABLE: loaded, "archive_quarantine": quarantine, "archive_rejects": rejects})
 
 
 # ---- reports over the archive table -------------------------------------------
@@ -158,27 +159,26 @@ def convert_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_to_tweet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    kept, _ = convert_to_json(archive_lines(spark, data_dir))
-    return type_for_table(kept)[0]
+    """Load the archive into the typed tweet table and return the loaded rows."""
+    return rows_of_load(spark, archive_to_table(spark, archive_lines(spark, data_dir)))
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="chirpline-batch", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["tweets-per-user", "active-users", "remove-duplicates", "convert-to-json"])
+    to_files = {"tweets-per-user": run_tweets_per_user, "active-users": run_active_users,
+                "remove-duplicates": run_remove_duplicates, "convert-to-json": run_convert_to_json}
+    to_tables = {"archive-to-table": archive_to_table, "load-new-files": load_new_files}
+    parser.add_argument("job", choices=[*to_files, *to_tables])
     parser.add_argument("input_glob")
-    parser.add_argument("output_dir")
+    parser.add_argument("output", help="a new folder, or the namespace of the tweet tables")
     parser.add_argument("--min-tweets", type=int, default=2)
     args = parser.parse_args(argv)
     spark = get_session(f"chirpline-{args.job}")
-    if args.job == "tweets-per-user":
-        run_tweets_per_user(spark, args.input_glob, args.output_dir)
-    elif args.job == "active-users":
-        run_active_users(spark, args.input_glob, args.output_dir, args.min_tweets)
-    elif args.job == "remove-duplicates":
-        run_remove_duplicates(spark, args.input_glob, args.output_dir)
+    if args.job in to_tables:
+        to_tables[args.job](spark, read_numbered_lines(spark, args.input_glob), args.output)
     else:
-        run_convert_to_json(spark, args.input_glob, args.output_dir)
+        options = {"min_tweets": args.min_tweets} if args.job == "active-users" else {}
+        to_files[args.job](spark, args.input_glob, args.output, **options)
 
 
 if __name__ == "__main__":

@@ -7,36 +7,43 @@ row the declared schema cannot carry.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chirpline.operators import tweet_json as TJ
 from chirpline.operators.counting import count_non_null_by, top_k
-from chirpline.schemas import EXCERPT, TWEET_TABLE, TWEET_TABLE_DDL
-from chirpline.session import scratch_path, use_utc
-from chirpline.sources.tables import new_excerpts, tweet_json_lines
+from chirpline.schemas import EXCERPT
+from chirpline.session import keep_table, scratch_path, use_utc
+from chirpline.sources.tables import tweet_json_lines
 
 DEFAULT_DATABASE = "bqdemo"
 LOADED_TABLE = "tweets_loaded"
 QUARANTINE_TABLE = "tweets_quarantine"
+LEDGER_TABLE = "tweet_file_ledger"  # lines loaded and quarantined, per file
+LOADS_TABLE = "finished_loads"
+
 
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create namespace ``name`` if absent.
 
-def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create namespace ``name`` if absent (optionally at ``location``)."""
-    clause = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{clause}")
+    It gets a folder of its own below the checkpoint root: a session without a metastore
+    forgets its tables, and their files would be in the way of the next session's.
+    """
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{scratch_path(spark, name)}'")
 
 
 def create_table(spark: SparkSession, name: str, schema, required: bool = False) -> None:
     """Create an empty managed Parquet table with ``schema`` if it does not exist.
 
     With ``required`` every column is declared NOT NULL; Parquet tables do not
-    enforce that, so writers check it themselves (see :func:`append_checked`).
+    enforce that, so writers check it themselves.
     """
     if spark.catalog.tableExists(name):
         return
-    fields = [f.copy() if hasattr(f, "copy") else f for f in schema.fields]
     ddl = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}{' NOT NULL' if required else ''}" for f in fields
+        f"`{f.name}` {f.dataType.simpleString()}{' NOT NULL' if required else ''}" for f in schema.fields
     )
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet")
 
@@ -60,12 +67,6 @@ def scan_ndjson_view(spark: SparkSession, name: str, lines: DataFrame) -> DataFr
     return spark.table(name)
 
 
-def read_ndjson_lines(spark: SparkSession, globs: list[str] | str) -> DataFrame:
-    """Newline-delimited JSON files as raw lines (``value``), read where they lie."""
-    globs = [globs] if isinstance(globs, str) else list(globs)
-    return spark.read.text(globs)
-
-
 def adhoc_excerpts(spark: SparkSession, lines: DataFrame, limit: int = 10, view: str = "tweets") -> DataFrame:
     """Any ``limit`` excerpts through a temporary view; the view is dropped afterwards."""
     use_utc(spark)
@@ -82,77 +83,112 @@ def adhoc_excerpt_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_external_table(spark: SparkSession, name: str, glob: str) -> None:
-    """Register ``name`` over JSON files matched by ``glob``; files are read at query time.
+    """Register ``name`` over the JSON files matched by ``glob``; files are read at query time.
 
-    Lines Spark's JSON reader cannot convert under the declared schema are dropped.
-    Dropping the table leaves the files in place.
+    The table is a view of the files' text, so it holds exactly the lines that a load
+    accepts, and later queries see files added since.  Dropping it leaves the files.
     """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({TWEET_TABLE_DDL}) USING json "
-        f"OPTIONS (path '{glob}', mode 'DROPMALFORMED')"
-    )
+    path = glob.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {TJ.strict_select(f'text.`{path}`')}")
 
 
 def external_excerpts(spark: SparkSession, glob: str, database: str = DEFAULT_DATABASE,
                       table: str = "tweets_external", limit: int = 10) -> DataFrame:
-    """Create the namespace and external table if absent, then query ``limit`` excerpts."""
+    """Create the namespace if absent and the external table, then query ``limit`` excerpts."""
     use_utc(spark)
     ensure_database(spark, database)
     create_external_table(spark, f"{database}.{table}", glob)
     return spark.sql(f"SELECT usr, tstamp, content FROM {database}.{table} LIMIT {int(limit)}")
 
 
-def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a quarantining load appends from the JSON tweet lines (valid lines only)."""
-    use_utc(spark)
-    return TJ.valid_rows(TJ.type_tweet_lines(tweet_json_lines(spark, data_dir)), TJ.TWEET_COLUMNS)
+def append_load(spark: SparkSession, database: str, parts: dict[str, DataFrame], origin: str = "") -> str:
+    """Append rows to several tables as one load and return the load's id.
+
+    Each table has one partition per load.  The id enters the list of finished loads
+    last, in one file, and readers skip loads that are not listed (:func:`finished`), so
+    a load that fails midway shows in none of the tables.
+    """
+    ensure_database(spark, database)
+    load_id = uuid.uuid4().hex
+    for name, rows in parts.items():
+        rows.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").saveAsTable(f"{database}.{name}")
+    entry = spark.createDataFrame([(load_id, origin)], "load_id string, origin string")
+    entry.coalesce(1).write.mode("append").saveAsTable(f"{database}.{LOADS_TABLE}")
+    return load_id
+
+
+def finished(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The rows of ``name`` from finished loads."""
+    loads = spark.table(f"{database}.{LOADS_TABLE}").select("load_id")
+    return spark.table(f"{database}.{name}").join(loads, "load_id", "left_semi").drop("load_id")
+
+
+def rows_of_load(spark: SparkSession, load_id: str, name: str = LOADED_TABLE, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The rows that one load appended to ``name``."""
+    return spark.table(f"{database}.{name}").where(F.col("load_id") == load_id).drop("load_id")
 
 
-def load_tweets(spark: SparkSession, lines: DataFrame, table: str = LOADED_TABLE) -> DataFrame:
-    """Bulk-load JSON tweet lines into ``table``: all lines valid, or nothing appended.
+def load_tweets(spark: SparkSession, lines: DataFrame, database: str = DEFAULT_DATABASE) -> str:
+    """Bulk-load JSON tweet lines: all lines valid, or nothing appended.
 
     Validation runs inside the write itself: an invalid line fails the job before
     commit, so the table is untouched, and the error names the line.
     """
     use_utc(spark)
-    create_table(spark, table, TWEET_TABLE)
-    rows = TJ.all_or_nothing(TJ.type_tweet_lines(lines), TJ.TWEET_COLUMNS)
-    append_by_name(rows, table)
-    return rows
+    return append_load(spark, database, {LOADED_TABLE: TJ.all_or_nothing(TJ.type_tweet_lines(lines), TJ.TWEET_COLUMNS)})
 
 
 def load_tweets_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a fail-on-any-bad-line load appends; evaluating it fails if any line is invalid."""
-    use_utc(spark)
-    return TJ.all_or_nothing(TJ.type_tweet_lines(tweet_json_lines(spark, data_dir)), TJ.TWEET_COLUMNS)
+    """Load the JSON tweet lines and return the appended rows; fails, appending nothing, if any line is invalid."""
+    return rows_of_load(spark, load_tweets(spark, tweet_json_lines(spark, data_dir)))
 
 
-def load_with_quarantine(spark: SparkSession, lines: DataFrame, table: str = LOADED_TABLE,
-                         quarantine: str = QUARANTINE_TABLE) -> tuple[DataFrame, DataFrame]:
-    """Append valid lines to ``table`` and invalid ones, with a reason, to ``quarantine``.
+def load_with_quarantine(spark: SparkSession, lines: DataFrame, database: str = DEFAULT_DATABASE, origin: str = "") -> str:
+    """Load valid JSON tweet lines, quarantine invalid ones with a reason, and enter each file in the ledger.
 
-    The lines are parsed and validated once into a staged copy under the checkpoint
-    folder; both appends then read that copy, so they agree line for line.
+    ``lines`` has ``source_file``, ``line_no`` and ``value``.  The lines are validated once
+    into a staged copy that all three tables are written from, so they agree line for line.
     """
     use_utc(spark)
-    keep = [c for c in ("source_file", "line_no") if c in lines.columns]
-    typed = TJ.type_tweet_lines(lines, keep=keep)
-    stage = scratch_path(spark, "tweet-load")
-    typed.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    create_table(spark, table, TWEET_TABLE)
-    good = TJ.valid_rows(staged, TJ.TWEET_COLUMNS)
-    bad = TJ.invalid_rows(staged).select(*keep, F.col("line").alias("value"), "reason")
-    if not spark.catalog.tableExists(quarantine):
-        bad.limit(0).write.saveAsTable(quarantine)
-    append_by_name(good, table)
-    append_by_name(bad, quarantine)
-    return good, bad
+    staged = keep_table(TJ.type_tweet_lines(lines, keep=["source_file", "line_no"]))
+    ledger = staged.groupBy("source_file").agg(
+        F.count_if(F.col("reason").isNull()).alias("loaded_lines"), F.count("reason").alias("quarantined_lines")
+    )
+    return append_load(spark, database, {
+        LOADED_TABLE: TJ.valid_rows(staged, TJ.TWEET_COLUMNS),
+        QUARANTINE_TABLE: TJ.invalid_rows(staged).select("source_file", "line_no", F.col("line").alias("value"), "reason"),
+        LEDGER_TABLE: ledger,
+    }, origin)
 
 
 def load_tweets_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a quarantining load appends (valid JSON tweet lines, repeats kept)."""
-    return loaded_rows(spark, data_dir)
+    """Load the valid JSON tweet lines, quarantine the others, and return the appended rows."""
+    return rows_of_load(spark, load_with_quarantine(spark, tweet_json_lines(spark, data_dir)))
+
+
+def load_new_files(spark: SparkSession, lines: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Load the lines of those files that no earlier load has entered in the ledger; returns the ledger."""
+    if spark.catalog.tableExists(f"{database}.{LEDGER_TABLE}"):
+        lines = lines.join(finished(spark, LEDGER_TABLE, database), "source_file", "left_anti")
+    load_with_quarantine(spark, lines, database)
+    return finished(spark, LEDGER_TABLE, database)
+
+
+def loaded_rows(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The typed tweet table's rows of ``data_dir``, loaded first unless a load of the same files exists.
+
+    Files are the same if their paths, sizes and times of change are.
+    """
+    use_utc(spark)
+    lines = tweet_json_lines(spark, data_dir)
+    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    origin = f"{data_dir} {state[0]} {state[1]}"
+    if spark.catalog.tableExists(f"{database}.{LOADS_TABLE}"):
+        earlier = spark.table(f"{database}.{LOADS_TABLE}").where(F.col("origin") == origin).first()
+        if earlier:
+            return rows_of_load(spark, earlier["load_id"], database=database)
+    return rows_of_load(spark, load_with_quarantine(spark, lines, database, origin), database=database)
 
 
 def tweet_json_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,21 +253,14 @@ def save_excerpt_results(spark: SparkSession, data_dir: str, database: str = DEF
                          table: str = "myresults", limit: int = 10) -> DataFrame:
     """Store ten excerpts of the loaded tweets in ``database.table`` and return its rows."""
     use_utc(spark)
-    if not spark.catalog.databaseExists(database):
-        ensure_database(spark, database, scratch_path(spark, database))
+    ensure_database(spark, database)
     source = loaded_rows(spark, data_dir).select("usr", "tstamp", "content").limit(limit)
     return write_query_result(source, f"{database}.{table}")
 
 
 def insert_rows(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
-    """Append JSON excerpt lines to table ``name`` by column name, all lines or none."""
+    """Append JSON excerpt lines to table ``name`` by column name, all lines or none; returns the appended rows."""
     use_utc(spark)
-    rows = TJ.all_or_nothing(TJ.type_excerpt_lines(lines), TJ.EXCERPT_COLUMNS)
+    rows = keep_table(TJ.all_or_nothing(TJ.type_excerpt_lines(lines), TJ.EXCERPT_COLUMNS))
     append_by_name(rows, name)
     return rows
-
-
-def insert_new_excerpts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The excerpt rows an all-or-nothing insert appends; evaluating it fails if any line is invalid."""
-    use_utc(spark)
-    return TJ.all_or_nothing(TJ.type_excerpt_lines(new_excerpts(spark, data_dir)), TJ.EXCERPT_COLUMNS)

@@ -5,7 +5,6 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DoubleType,
-    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -14,15 +13,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# One raw line of the pipe-delimited archive, with where it came from.
-ARCHIVE_LINE = StructType(
-    [
-        StructField("source_file", StringType()),
-        StructField("line_no", LongType()),
-        StructField("value", StringType()),
-    ]
-)
-
 # The twelve archive positions, in order.
 ARCHIVE_FIELDS = [
     "key", "tweetid", "content", "usr", "tstamp", "longitude", "latitude",
@@ -37,28 +27,6 @@ LOCATION = StructType(
     ]
 )
 
-# A parsed archive tweet as the converter emits it (favourites 32-bit, sentiment 32-bit float).
-PARSED_TWEET = StructType(
-    [
-        StructField("key", StringType()),
-        StructField("tweetid", LongType()),
-        StructField("content", StringType()),
-        StructField("usr", StringType()),
-        StructField("tstamp", StringType()),
-        StructField("location", StructType(
-            [
-                StructField("longitude", DoubleType()),
-                StructField("latitude", DoubleType()),
-                StructField("geolocated", BooleanType()),
-            ]
-        )),
-        StructField("language", StringType()),
-        StructField("place", StringType()),
-        StructField("favourites", IntegerType()),
-        StructField("sentiment", FloatType()),
-    ]
-)
-
 # The typed tweet table (loaded, external and temporary views all use it).
 TWEET_TABLE = StructType(
     [
@@ -75,12 +43,6 @@ TWEET_TABLE = StructType(
     ]
 )
 
-TWEET_TABLE_DDL = (
-    "key string, tweetid bigint, content string, usr string, tstamp timestamp, "
-    "location struct<longitude:double,latitude:double,geolocated:boolean>, "
-    "language string, place string, favourites bigint, sentiment double"
-)
-
 # Excerpt rows stored as query results.
 EXCERPT = StructType(
     [

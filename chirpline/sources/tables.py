@@ -42,8 +42,3 @@ def areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_statuses(statuses: DataFrame) -> DataFrame:
     """One row per status_id.  Redelivered statuses are identical rows, so any copy will do."""
     return statuses.dropDuplicates(["status_id"])
-
-
-def with_ntz_free_time(df: DataFrame, column: str) -> DataFrame:
-    """Cast a wall-clock ``timestamp_ntz`` column to a UTC ``timestamp``."""
-    return df.withColumn(column, F.col(column).cast("timestamp"))
