@@ -1,63 +1,49 @@
 """Matching statuses to named areas (longitude/latitude boxes).
 
-The area table is a small dimension.  Up to :data:`BROADCAST_AREA_LIMIT` areas it
-is broadcast and every status is tested against every area in its own task.  A
-larger area table would make that quadratic, so beyond the limit statuses and
-areas are both cut into grid cells and joined on the cell (an equi-join that
-shuffles), then tested exactly.
+Statuses and areas are both cut into grid cells and joined on the cell, then tested
+exactly, so no status is compared with areas far away, however many areas there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from chirpline.operators.statuses import first_ring, has_point, located_by, point_lat, point_lon, ring_extent
+from chirpline.operators.statuses import first_ring, has_point, point_lat, point_lon, ring_extent
 
-BROADCAST_AREA_LIMIT = 10_000
 GRID_DEGREES = 5.0
 
 
-def _cell(value, grid: float):
-    return F.floor(value / F.lit(grid)).cast("int")
-
-
-def _status_cells(statuses: DataFrame, grid: float) -> DataFrame:
-    """Grid cells a status may touch: its point's cell, or the cells its place box spans."""
-    ext = ring_extent(first_ring())
-    lo_x = F.when(has_point(), _cell(point_lon(), grid)).otherwise(_cell(ext["min_lon"], grid))
-    hi_x = F.when(has_point(), _cell(point_lon(), grid)).otherwise(_cell(ext["max_lon"], grid))
-    lo_y = F.when(has_point(), _cell(point_lat(), grid)).otherwise(_cell(ext["min_lat"], grid))
-    hi_y = F.when(has_point(), _cell(point_lat(), grid)).otherwise(_cell(ext["max_lat"], grid))
-    return (
-        statuses.where(lo_x.isNotNull() & lo_y.isNotNull())
-        .withColumn("cx", F.explode(F.sequence(lo_x, hi_x)))
-        .withColumn("cy", F.explode(F.sequence(lo_y, hi_y)))
-    )
-
-
-def _area_cells(areas: DataFrame, grid: float) -> DataFrame:
-    return (
-        areas.withColumn("cx", F.explode(F.sequence(_cell(F.col("west"), grid), _cell(F.col("east"), grid))))
-        .withColumn("cy", F.explode(F.sequence(_cell(F.col("south"), grid), _cell(F.col("north"), grid))))
-    )
+def _cells(low: Column, high: Column, grid: float) -> Column:
+    """The grid cells that a range of degrees touches."""
+    cell = lambda value: F.floor(value / F.lit(grid)).cast("int")
+    return F.sequence(cell(F.least(low, high)), cell(F.greatest(low, high)))
 
 
 def statuses_in_areas(statuses: DataFrame, areas: DataFrame, area_cols: tuple[str, ...] = ("area_id",),
-                      broadcast_limit: int = BROADCAST_AREA_LIMIT, grid: float = GRID_DEGREES) -> DataFrame:
-    """One row per (status, area) the status lies in, with ``matched_by``.
+                      grid: float = GRID_DEGREES) -> DataFrame:
+    """One row per (status, area) the status lies in, with ``matched_by``; repeated statuses are kept.
 
     Statuses keep all their columns; ``area_cols`` are carried from the areas.
     """
-    box = ("west", "south", "east", "north")
-    area_side = areas.select(*area_cols, *[F.col(c).alias(f"_a_{c}") for c in box])
-    test = located_by(*[F.col(f"_a_{c}") for c in box])
-    if areas.count() <= broadcast_limit:
-        joined = statuses.join(F.broadcast(area_side), on=test.isNotNull(), how="inner")
-        return joined.withColumn("matched_by", test).drop(*[f"_a_{c}" for c in box])
-    cells_s = _status_cells(statuses, grid)
-    cells_a = _area_cells(area_side.withColumnsRenamed({f"_a_{c}": c for c in box}), grid).select(
-        *area_cols, "cx", "cy", *[F.col(c).alias(f"_a_{c}") for c in box]
+    ring = ring_extent(first_ring())
+    at = lambda point, edge: F.when(has_point(), point).otherwise(ring[edge])
+    extent = F.struct(
+        at(point_lon(), "min_lon").alias("west"), at(point_lat(), "min_lat").alias("south"),
+        at(point_lon(), "max_lon").alias("east"), at(point_lat(), "max_lat").alias("north"),
+        F.when(has_point(), F.lit("point")).otherwise(F.lit("place")).alias("matched_by"),
+    )
+
+    def in_cells(df: DataFrame, box: str) -> DataFrame:
+        columns, rows = _cells(F.col(f"{box}.west"), F.col(f"{box}.east"), grid), _cells(F.col(f"{box}.south"), F.col(f"{box}.north"), grid)
+        first = df.withColumn(f"{box}_x", F.array_min(columns)).withColumn(f"{box}_y", F.array_min(rows))
+        return first.withColumn("_x", F.explode(columns)).withColumn("_y", F.explode(rows))
+
+    boxes = areas.select(*area_cols, F.struct("west", "south", "east", "north").alias("_area"))
+    joined = in_cells(statuses.withColumn("_status", extent), "_status").join(in_cells(boxes, "_area"), ["_x", "_y"])
+    # Boxes that share several cells count in the first one only.
+    once = (F.col("_x") == F.greatest("_status_x", "_area_x")) & (F.col("_y") == F.greatest("_status_y", "_area_y"))
+    overlap = (
+        (F.col("_status.west") <= F.col("_area.east")) & (F.col("_status.east") >= F.col("_area.west"))
+        & (F.col("_status.south") <= F.col("_area.north")) & (F.col("_status.north") >= F.col("_area.south"))
     )
-    joined = cells_s.join(cells_a, ["cx", "cy"])
-    located = joined.withColumn("matched_by", test).where(F.col("matched_by").isNotNull())
-    return located.drop("cx", "cy", *[f"_a_{c}" for c in box]).dropDuplicates(["status_id", *area_cols])
+    return joined.where(once & overlap).select(*statuses.columns, *area_cols, F.col("_status.matched_by").alias("matched_by"))

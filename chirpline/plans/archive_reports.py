@@ -153,7 +153,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
         keyed.groupBy("dedup_key")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("value").alias("distinct_values"),
+            F.countDistinct(F.sha2("value", 256)).alias("distinct_values"),
             F.min(F.struct("source_file", "line_no")).alias("first"),
         )
         .where(F.col("lines") >= 2)
