@@ -2,9 +2,8 @@
 
 Every model is fitted on a deterministic split (rows whose id is divisible by 10 are
 held out and never used for fitting) and applied to the held-out rows, so quality can
-be judged on data the model has not seen.  Features are hashed (fixed width, no
-vocabulary collected to the Spark driver) except for topic clustering, whose vocabulary is
-capped in size by the vectorizer.
+be judged on data the model has not seen.  Features are hashed: their width is fixed, no
+word is left out, and no vocabulary is collected to the Spark driver.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
     IDF,
     IndexToString,
@@ -28,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from chirpline.operators import archive as A
 from chirpline.operators import statuses as S
 from chirpline.plans.archive_reports import kept_archive
-from chirpline.sources.tables import distinct_statuses, status_feed
-from chirpline.session import use_utc
+from chirpline.sources.tables import distinct_statuses, read_table, status_feed
+from chirpline.session import keep_table, use_utc
 
 WORD_PATTERN = r"[^\p{L}\p{N}_]+"
 
@@ -92,75 +90,68 @@ def language_classifier(spark: SparkSession, data_dir: str, features: int = 1 <<
     return predicted.select("status_id", "predicted_lang")
 
 
-def hashtag_suggestion(spark: SparkSession, data_dir: str, k: int = 3, min_support: int = 2) -> DataFrame:
-    """Suggest ``k`` hashtags for each held-out status from the words of its text.
+def group_by_words(fit: DataFrame, rows: DataFrame, k: int, features: int = 1 << 14, seed: int = 7) -> DataFrame:
+    """Put ``rows`` into ``k`` groups (column ``topic``) by the words of ``text``, with groups found on ``fit``.
 
-    Fitting statuses give word-tag co-occurrence counts (pairs formed inside one
-    status only); a tag's score for a new status is the sum over its words of
-    P(tag | word), using word-tag pairs seen in at least ``min_support`` statuses.
-    Returns the suggestions, the status's actual tags and whether one was hit.
+    Words are hashed and weighted by how rare they are; mentions, hashtags and links
+    don't count.  Null texts are empty.  Groups are those of spherical k-means.
     """
+    words = F.split(F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), r"(@|#)\S+|https?://\S+", " ")), WORD_PATTERN)
+    with_words = lambda df: df.withColumn("words", F.array_distinct(F.array_remove(words, "")))
+    pipeline = Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=30),
+    ])
+    return pipeline.fit(with_words(fit)).transform(with_words(rows)).drop("counts", "weights", "features")
+
+
+def suggest_hashtags(statuses: DataFrame, groups: int = 100, k: int = 3) -> DataFrame:
+    """Suggest ``k`` hashtags for each held-out status: those used most with texts like its own.
+
+    ``statuses`` has ``status_id``, ``text`` and ``tags`` (distinct hashtags).  Where a
+    group has too few hashtags, the most used ones of all follow.
+    """
+    grouped = keep_table(group_by_words(statuses.where("status_id % 10 <> 0"), statuses, groups))
+    uses = grouped.where("status_id % 10 <> 0").select("topic", F.explode("tags").alias("tag"))
+    counts = uses.groupBy("topic", "tag").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("n"), "tag"))
+    ranked = F.transform(F.array_sort(F.collect_list(F.struct("rank", "tag"))), lambda x: x["tag"])
+    best = counts.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("topic").agg(ranked.alias("best"))
+    overall = [r["tag"] for r in counts.groupBy("tag").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tag").limit(k).collect()]
+    usual = F.array(*map(F.lit, overall)).cast("array<string>")
+    suggested = F.slice(F.array_distinct(F.concat(F.coalesce("best", F.array().cast("array<string>")), usual)), 1, k)
+    return grouped.where("status_id % 10 = 0").join(best, "topic", "left").select(
+        "status_id", suggested.alias("suggested"), F.col("tags").alias("actual")
+    ).withColumn("hit", F.arrays_overlap("suggested", "actual"))
+
+
+def hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three suggested hashtags for each held-out status of the feed, its own hashtags, and whether one was hit."""
     use_utc(spark)
-    statuses = distinct_statuses(status_feed(spark, data_dir))
-    words = F.array_distinct(F.filter(F.split(F.lower(F.regexp_replace("text", r"(@|#)\S+|https?://\S+", " ")),
-                                              WORD_PATTERN), lambda w: F.length(w) > 1))
-    base = S.distinct_tag_sets(statuses.withColumn("words", words), "status_id", "words")
-    train = base.where(~_held_out("status_id"))
-    test = base.where(_held_out("status_id"))
-    word_rows = train.select(F.explode("words").alias("word"), "tags")
-    word_counts = word_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    pairs = (
-        word_rows.select("word", F.explode("tags").alias("tag"))
-        .groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n_pair"))
-        .where(F.col("n_pair") >= min_support)
-        .join(word_counts, "word")
-        .select("word", "tag", (F.col("n_pair") / F.col("n_word")).alias("p"))
-    )
-    scores = (
-        test.select("status_id", F.explode("words").alias("word"))
-        .join(pairs, "word")
-        .groupBy("status_id", "tag").agg(F.sum("p").alias("score"))
-    )
-    best = Window.partitionBy("status_id").orderBy(F.col("score").desc(), F.col("tag"))
-    top = (
-        scores.withColumn("r", F.row_number().over(best)).where(F.col("r") <= k)
-        .groupBy("status_id").agg(F.sort_array(F.collect_list(F.struct("r", "tag"))).alias("ranked"))
-        .select("status_id", F.transform("ranked", lambda x: x["tag"]).alias("suggested"))
-    )
-    return (
-        test.join(top, "status_id", "left")
-        .select(
-            "status_id",
-            F.coalesce("suggested", F.array().cast("array<string>")).alias("suggested"),
-            F.col("tags").alias("actual"),
-        )
-        .withColumn("hit", F.size(F.array_intersect("suggested", "actual")) > 0)
-    )
+    return suggest_hashtags(S.distinct_tag_sets(distinct_statuses(status_feed(spark, data_dir)), "status_id", "text"))
+
+
+def subject_hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three suggested hashtags for each held-out status on a subject that has hashtags, and whether one was hit."""
+    tags = F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull()))
+    statuses = distinct_statuses(read_table(spark, data_dir, "subject_statuses")).select("status_id", "text", tags.alias("tags"))
+    found = suggest_hashtags(statuses).where(F.size("actual") > 0)
+    return found.select("status_id", F.col("suggested").alias("suggestions"), "hit")
 
 
-def tweet_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, vocab: int = 5000,
-                         seed: int = 7) -> DataFrame:
-    """Cluster kept archive tweets into ``k`` topics by TF-IDF of their words (spherical k-means).
+def tweet_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, terms: int = 8) -> DataFrame:
+    """Every kept archive tweet's topic, by its words, and the words most typical of the topic.
 
-    Returns every tweet's topic and, per topic, its most weighted terms.
+    A word is typical if it is frequent in the topic and rare elsewhere.
     """
     use_utc(spark)
-    tweets = kept_archive(spark, data_dir, keep=["source_file", "line_no"]).select(
-        "source_file", "line_no", F.lower(F.regexp_replace("content", r"https?://\S+", " ")).alias("content")
-    )
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="content", outputCol="words", pattern=WORD_PATTERN, minTokenLength=2),
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab, minDF=3),
-        IDF(inputCol="tf", outputCol="tfidf"),
-        Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=30),
-    ])
-    model = pipeline.fit(tweets)
-    terms = model.stages[1].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    top_terms = [
-        (i, [terms[j] for j in sorted(range(len(c)), key=lambda j: -c[j])[:8]]) for i, c in enumerate(centers)
-    ]
-    labels = spark.createDataFrame(top_terms, "topic int, topic_terms array<string>")
-    assigned = model.transform(tweets).select("source_file", "line_no", F.col("topic").cast("int").alias("topic"))
-    return assigned.join(F.broadcast(labels), "topic").select("source_file", "line_no", "topic", "topic_terms")
+    tweets = kept_archive(spark, data_dir, keep=["source_file", "line_no"]).select("source_file", "line_no", F.col("content").alias("text"))
+    grouped = keep_table(group_by_words(tweets, tweets, k))
+    counts = grouped.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.count("*").alias("n"))
+    weighted = counts.withColumn("weight", F.col("n") * F.col("n") / F.sum("n").over(Window.partitionBy("word")))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    ranked = F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda x: x["word"])
+    typical = weighted.withColumn("rank", rank).where(F.col("rank") <= terms).groupBy("topic").agg(ranked.alias("topic_terms"))
+    return grouped.join(typical, "topic", "left").select("source_file", "line_no", "topic", "topic_terms")
