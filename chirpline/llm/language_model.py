@@ -1,18 +1,19 @@
 """LM scoring with sharded Elias-Fano n-gram tries.
 
 The model is a bigram model: the probability of a word after another is its share there,
-smoothed with its overall probability.  Frequent words have their own overall
-probability, the others share theirs evenly, and so does one unknown word.
+smoothed with its overall probability.  Every word of the corpus has an overall probability
+of its own; a word that was not learnt has that of one more occurrence.
 
-All bigrams of the corpus are dealt into shards, together with the documents that hold
-them, so each shard is trained and queried in one place and no task needs the whole
-model.  A shard is a trie of two levels.  The first lists its contexts; monotone pointers,
+Texts are read once, in chunks, and kept as word numbers.  Each chunk sends its distinct
+words, with their counts, to where the same words of all chunks are added up, and gets the
+sums back.  It then sends its distinct bigrams to shards and gets their probabilities back.
+So no task needs all words or the whole model, and a word or bigram that is common costs
+one entry a chunk.
+
+A shard is a trie of two levels.  The first lists its contexts; monotone pointers,
 in Elias-Fano code, lead to each context's range in the second, which holds the words that
 follow in order, with quantised probabilities.  The levels are memory-mapped files, and
 a bigram is found by searching within its context's range only.
-
-A frequent word is a context of many bigrams.  Its total is known from the word counts, so
-its bigrams are spread over all shards; those of a rare word are all in one.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +32,13 @@ from chirpline.llm.quality_classifier import id_remainder
 from chirpline.llm.text import documents, hash_words, mix, words_of
 from chirpline.session import keep_table
 
-#: Words with their own overall probability; their counts are sent to every task.
-FREQUENT = 50_000
+#: The bigrams of contexts that occur more often than this are spread over all shards.
+COMMON = 50_000
+#: Entries that one task adds up together, about.
+PART = 1_000_000
 #: A context that occurs n times is smoothed with as much weight as n to this power, which follows how many words come after it.
 SPREAD = 0.95
-_CHUNK_WORDS, _CHUNK_DOCS = 2_000_000, 30_000
+_CHUNK_WORDS, _CHUNK_DOCS = 1_000_000, 30_000
 _LOWEST, _STEPS = -14.0, 65_535
 END = hash_words([b""])[0]  # the end of a text, also the context of its first word
 
@@ -101,136 +105,149 @@ class Trie:
         return known, restore(self.codes[place])
 
 
-class WordCounts:
-    """Counts of frequent words and what is known of the others together."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, different: int) -> None:
-        order = np.argsort(words)
-        self.words, self.counts, self.total, self.different = words[order], counts[order].astype(float), total, different
-        rest = max(total - counts.sum(), 1) / (different - len(words) + 1)
-        self.shared = np.log10(rest / max(total + 1, 1))
+def _packed(index: np.ndarray) -> bytes:
+    """Numbers below 2**32, all their first bytes before all second ones, which compresses better."""
+    return zlib.compress(index.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-    def look_up(self, words: np.ndarray) -> np.ndarray:
-        """Counts of frequent words, 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(words))
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.counts[at], 0)
 
-    def log_probability(self, counts: np.ndarray) -> np.ndarray:
-        return np.where(counts > 0, np.log10(np.maximum(counts, 1) / (self.total + 1)), self.shared)
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
-    """Documents some at a time with the hashes of their words and the end mark."""
-    rows, texts, held = [], [], 0
+def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents some at a time: their distinct words, how often each is learnt, and the texts as numbers of these words."""
+    rows, texts, held, number = [], [], 0, 0
 
-    def chunk() -> tuple[pd.DataFrame, list[np.ndarray]]:
-        return pd.DataFrame(rows, columns=["doc_id", "held_out", "part"]), texts
+    def chunk() -> pd.DataFrame:
+        lengths = np.array([len(t) for t in texts], np.uint32)
+        words, index = np.unique(np.concatenate(texts), return_inverse=True)
+        learnt = np.repeat([not held_out for _, held_out, _ in rows], lengths)
+        counts = np.bincount(index[learnt], minlength=len(words))
+        docs = pd.DataFrame([r[:2] for r in rows], columns=["doc_id", "held_out"])
+        return pd.DataFrame(
+            [((int(rows[0][2]) << 24) + number, words.tobytes(), counts.tobytes(), _packed(index), lengths.tobytes(), len(index), len(words), docs.to_json(orient="values"))],
+            columns=_names(_CHUNK),
+        )
 
     for batch in batches:
         for doc_id, held_out, part, text in zip(batch["doc_id"], batch["held_out"], batch["part"], batch["text"]):
-            found = words_of(text)
-            texts.append(hash_words([*found, b""]))
+            texts.append(hash_words([*words_of(text), b""]))
             rows.append((doc_id, held_out, part))
-            held += len(found) + 1
+            held += len(texts[-1])
             if held >= _CHUNK_WORDS or len(rows) >= _CHUNK_DOCS:
                 yield chunk()
-                rows, texts, held = [], [], 0
+                rows, texts, held, number = [], [], 0, number + 1
     if rows:
         yield chunk()
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for docs, texts in _chunks(batches):
-        learnt = [t for t, held_out in zip(texts, docs["held_out"]) if not held_out]
-        if learnt:
-            words, counts = np.unique(np.concatenate(learnt), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
+_CHUNK = "chunk long, words binary, counts binary, index binary, lengths binary, n_tokens long, n_words long, docs string"
+_WORDS = "part int, chunk long, words binary, counts binary"
+_SUMS = "part int, chunk long, sums binary, learnt long, different long"
+_BIGRAMS = "part int, chunk long, contexts binary, runs binary, totals binary, words binary, general binary, counts binary"
+_SCORES = "part int, chunk long, scores binary"
+
+
+def _names(schema: str) -> list[str]:
+    return schema.replace(",", "").split()[::2]
 
 
-def _deal(known: WordCounts, shards: int):
-    """Per chunk of documents and shard: the bigrams with the documents they are in."""
+def _deal_words(parts: int):
+    """The words of each chunk in ranges of their hashes."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, (docs, texts) in enumerate(_chunks(batches)):
-            lengths = np.array([len(t) for t in texts])
-            word = np.concatenate(texts)
-            context = np.append(END, word[:-1])  # texts end with the end mark, so each begins after one
-            doc = np.repeat(np.arange(len(texts)), lengths)
-            counts = known.look_up(word)
-            before = np.append(known.look_up(np.array([END], np.uint64)), counts[:-1])
-            base = np.bincount(doc, np.where(counts > 0, np.log10(counts + 0.1), 0), len(texts))
-            about = docs.assign(n_tokens=lengths, n_known=np.bincount(doc, counts > 0, len(texts)).astype(int), base=base)
-            key = np.where(before > 0, mix(context * np.uint64(3) + word), mix(context))
-            shard = (key % np.uint64(shards)).astype(np.int64)
-            order = np.lexsort((word, context, shard))
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            entry = {"context": context, "word": word, "general": quantise(known.log_probability(counts)), "doc": doc.astype(np.uint16)}
-            chunk = (int(docs["part"].iloc[0]) << 24) + number
-            rows = []
-            for s in range(shards):
-                some = order[cuts[s]:cuts[s + 1]]
-                contexts, runs = np.unique(entry["context"][some], return_counts=True)
-                rows.append((
-                    s, chunk, contexts.tobytes(), runs.astype(np.uint32).tobytes(), (entry["word"][some] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                    entry["general"][some].tobytes(), entry["doc"][some].tobytes(), np.packbits(docs["held_out"].to_numpy(bool)).tobytes(), len(docs),
-                    about.drop(columns="part").to_json(orient="values") if s == chunk % shards else None,
-                ))
-            yield pd.DataFrame(rows, columns=_DEALT.replace(",", "").split()[::2])
+        edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+        for batch in batches:
+            for chunk, words, counts in zip(batch["chunk"], batch["words"], batch["counts"]):
+                words, counts = np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int64)
+                cuts = [0, *np.searchsorted(words, edges), len(words)]
+                yield pd.DataFrame([(i, chunk, words[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))], columns=_names(_WORDS))
     return run
 
 
-_DEALT = "shard int, chunk long, contexts binary, runs binary, words binary, general binary, docs binary, held_out binary, n_docs int, about string"
-
-
-def _score_shard(known: WordCounts):
-    """Train the shard's trie on its bigrams and sum the scores of each document in it."""
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        read = lambda column, kind: [np.frombuffer(x, kind) for x in rows[column]]
-        context = np.concatenate([np.repeat(c, r) for c, r in zip(read("contexts", np.uint64), read("runs", np.uint32))])
-        word, general = np.concatenate(read("words", np.uint32)), restore(np.concatenate(read("general", np.uint16)))
-        start = np.cumsum([0, *rows["n_docs"]])
-        doc = np.concatenate([d.astype(np.int64) + s for d, s in zip(read("docs", np.uint16), start)])
-        held_out = np.concatenate([np.unpackbits(h)[:n] for h, n in zip(read("held_out", np.uint8), rows["n_docs"])]).astype(bool)
-
-        learnt = np.flatnonzero(~held_out[doc])
-        learnt = learnt[np.lexsort((word[learnt], context[learnt]))]
-        c, w = context[learnt], word[learnt]
-        first = np.flatnonzero(np.append(True, (c[1:] != c[:-1]) | (w[1:] != w[:-1]))[:len(c)])
-        pairs = np.diff(np.append(first, len(c)))
-        own, totals = np.unique(c, return_counts=True)
-
-        def total(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """How often contexts occur in all, and which of them are rare words."""
-            often = known.look_up(contexts)
-            at = np.minimum(np.searchsorted(own, contexts), max(0, len(own) - 1))
-            here = np.where(own[at] == contexts, totals[at], 0) if len(own) else np.zeros(len(contexts))
-            return np.where(often > 0, often, here), often == 0
-
-        weight = lambda n: 1 + n**SPREAD
-        n = total(c[first])[0]
-        smooth = (pairs + weight(n) * 10 ** general[learnt][first]) / (n + weight(n))
-        with tempfile.TemporaryDirectory() as folder:
-            seen, score = Trie(c[first], w[first], quantise(np.log10(smooth)), folder).find(context, word)
-        count, rare = total(context)
-        score = np.where(seen, score, general + np.log10(weight(count) / (count + weight(count))))
-        # Rare words are counted here, as contexts; each word of a text is one once, and so is its end.
-        sums = np.stack([
-            np.bincount(doc, score, start[-1]), np.bincount(doc, np.where(rare, np.log10(count + 0.1), 0), start[-1]),
-            np.bincount(doc, rare & (count > 0), start[-1]),
-        ], axis=1)
-        return pd.DataFrame({"chunk": rows["chunk"], "sums": [sums[a:b].tobytes() for a, b in zip(start, start[1:])], "about": rows["about"]})
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each chunk how often its words are learnt in all chunks together."""
+    words = [np.frombuffer(w, np.uint64) for w in rows["words"]]
+    ends = np.cumsum([0, *map(len, words)])
+    _, place = np.unique(np.concatenate(words), return_inverse=True)
+    sums = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), np.int64)).astype(np.int64)
+    out = rows[["part", "chunk"]].assign(sums=[sums[place[a:b]].tobytes() for a, b in zip(ends, ends[1:])], learnt=0, different=0)
+    out.iloc[0, -2:] = sums.sum(), (sums > 0).sum()
+    return out
+
+
+class Chunk:
+    """Texts as numbers of words and of distinct bigrams, with the words' counts in the whole corpus."""
+
+    def __init__(self, row: pd.Series, sums: pd.DataFrame, shards: int) -> None:
+        self.words, index = np.frombuffer(row["words"], np.uint64), _unpacked(row["index"])
+        self.index, self.lengths = index, np.frombuffer(row["lengths"], np.uint32)
+        self.counts = np.frombuffer(b"".join(sums.sort_values("part")["sums"]), np.int64)
+        self.docs = pd.DataFrame(json.loads(row["docs"]), columns=["doc_id", "held_out"])
+        self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        # Texts end with the end mark, so each begins after one.
+        context = np.append(np.searchsorted(self.words, END), index[:-1])
+        bigrams, self.place = np.unique(context * len(self.words) + index, return_inverse=True)
+        self.context, self.word = np.divmod(bigrams, len(self.words))
+        own = (mix(self.words) % np.uint64(shards)).astype(np.int64)
+        shard = (own[self.context] + np.where(self.counts[self.context] > COMMON, own[self.word], 0)) % shards
+        self.order = np.argsort(shard, kind="stable")
+        self.cuts = np.searchsorted(shard[self.order], np.arange(shards + 1))
+
+
+def _deal_bigrams(total: int, shards: int):
+    """The distinct bigrams of a chunk by shard, with how often each is learnt in the chunk."""
+    def run(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        chunk = Chunk(rows.iloc[0], sums, shards)
+        learnt = ~chunk.docs["held_out"].to_numpy(bool)[chunk.doc]
+        counts = np.bincount(chunk.place[learnt], minlength=len(chunk.word)).astype(np.uint32)
+        general = quantise(np.log10(np.maximum(chunk.counts, 1) / (total + 1)))
+        out = []
+        for shard, (a, b) in enumerate(zip(chunk.cuts, chunk.cuts[1:])):
+            some = chunk.order[a:b]
+            contexts, runs = np.unique(chunk.context[some], return_counts=True)
+            word = chunk.word[some]
+            out.append((
+                shard, rows["chunk"].iloc[0], chunk.words[contexts].tobytes(), runs.astype(np.uint32).tobytes(), chunk.counts[contexts].tobytes(),
+                (chunk.words[word] >> np.uint64(32)).astype(np.uint32).tobytes(), general[word].tobytes(), counts[some].tobytes(),
+            ))
+        return pd.DataFrame(out, columns=_names(_BIGRAMS))
     return run
 
 
-def _add_up(known: WordCounts):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        score, base, n_known = sum(np.frombuffer(x).reshape(-1, 3) for x in rows["sums"]).T
-        docs = pd.DataFrame(json.loads(rows["about"].dropna().iloc[0]), columns=["doc_id", "held_out", "n_tokens", "n_known", "base"])
-        docs["n_known"] += n_known.round().astype(int)
-        docs["train_tokens"] = known.total
-        docs["base_score"] = docs["base"] + base - docs["n_tokens"] * np.log10(known.total + 0.1 * (known.different + 1))
-        return docs.drop(columns="base").assign(score=score)
+def _score_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    """Train the shard's trie on its bigrams and find those of each chunk in it."""
+    read = lambda column, kind: np.frombuffer(b"".join(rows[column]), kind)
+    runs = read("runs", np.uint32)
+    context, n = np.repeat(read("contexts", np.uint64), runs), np.repeat(read("totals", np.int64), runs)
+    word, general, counts = read("words", np.uint32), restore(read("general", np.uint16)), read("counts", np.uint32)
+    weight = 1 + n**SPREAD
+
+    learnt = np.flatnonzero(counts)
+    learnt = learnt[np.lexsort((word[learnt], context[learnt]))]
+    c, w = context[learnt], word[learnt]
+    first = np.flatnonzero(np.append(True, (c[1:] != c[:-1]) | (w[1:] != w[:-1]))[:len(c)])
+    pairs = np.add.reduceat(counts[learnt].astype(float), first) if len(first) else np.zeros(0)
+    one = learnt[first]
+    smooth = (pairs + weight[one] * 10 ** general[one]) / (n[one] + weight[one])
+    with tempfile.TemporaryDirectory() as folder:
+        seen, score = Trie(c[first], w[first], quantise(np.log10(smooth)), folder).find(context, word)
+    score = quantise(np.where(seen, score, general + np.log10(weight / (n + weight))))
+    ends = np.cumsum([0, *(len(w) // 4 for w in rows["words"])])
+    return rows[["part", "chunk"]].assign(scores=[score[a:b].tobytes() for a, b in zip(ends, ends[1:])])
+
+
+def _score_texts(total: int, different: int, shards: int):
+    """Add up the scores of each text's words."""
+    def run(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        chunk = Chunk(rows.iloc[0], found[found["sums"].notna()], shards)
+        score = np.empty(len(chunk.word))
+        score[chunk.order] = restore(np.frombuffer(b"".join(found[found["scores"].notna()].sort_values("part")["scores"]), np.uint16))
+        add = lambda values: np.bincount(chunk.doc, values, len(chunk.docs))
+        return chunk.docs.assign(
+            n_tokens=chunk.lengths.astype(np.int64), n_known=add((chunk.counts > 0)[chunk.index]).astype(np.int64), train_tokens=total,
+            base_score=add(np.log10(chunk.counts + 0.1)[chunk.index]) - chunk.lengths * np.log10(total + 0.1 * (different + 1)), score=add(score[chunk.place]),
+        )
     return run
 
 
@@ -240,17 +257,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; null texts are empty, and an empty text has its end
     only.  ``base_score`` is the same under single words with 0.1 added to every count.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", held_out.alias("held_out"), F.spark_partition_id().alias("part"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = keep_table(docs.mapInPandas(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    known = WordCounts(often["word"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64), total, different)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.mapInPandas(_deal(known, shards), _DEALT)
-    sums = dealt.groupBy("shard").applyInPandas(_score_shard(known), "chunk long, sums binary, about string")
-    return sums.groupBy("chunk").applyInPandas(
-        _add_up(known), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    chunks = keep_table(docs.mapInPandas(_read, _CHUNK))
+    parts = -(-(chunks.agg(F.sum("n_words")).first()[0] or 0) // PART) or 1
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = chunks.select("chunk", "words", "counts").mapInPandas(_deal_words(parts), _WORDS)
+    sums = keep_table(dealt.groupBy("part").applyInPandas(_add_up, _SUMS))
+    total, different = sums.agg(F.coalesce(F.sum("learnt"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+
+    by_chunk = chunks.select("chunk", "words", "index", "lengths", "docs").groupBy("chunk")
+    bigrams = by_chunk.cogroup(sums.select("chunk", "part", "sums").groupBy("chunk")).applyInPandas(_deal_bigrams(total, shards), _BIGRAMS)
+    scores = bigrams.groupBy("part").applyInPandas(_score_shard, _SCORES)
+    found = sums.select("chunk", "part", "sums").unionByName(scores, allowMissingColumns=True)
+    return by_chunk.cogroup(found.groupBy("chunk")).applyInPandas(
+        _score_texts(total, different, shards), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +118,26 @@ def test_language_model_prefers_what_it_has_seen(odd):
     assert scores[7]["score"] > scores[9]["score"] and all(r["score"] < 0 for r in scores.values())
 
 
+def test_language_model_matches_a_direct_count(spark):
+    many = [f"v{i}" for i in range(60_000)]
+    texts = [" ".join(many), " ".join(many[::-1]), "rare v7 v8", "v5 rare v9", "v5 v6 unknown", "rare v7", None]
+    table = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOC).repartition(3, "doc_id")
+    found = {r["doc_id"]: r for r in score_texts(table, F.col("doc_id") > 2).collect()}
+    words = [["", *(t or "").split(), ""] for t in texts]
+    counts = Counter(w for t in words[:3] for w in t[1:])
+    pairs = Counter(p for t in words[:3] for p in zip(t, t[1:]))
+    total = sum(counts.values())
+
+    def score(context: str, word: str) -> float:
+        weight = 1 + counts[context] ** 0.95
+        return math.log10((pairs[context, word] + weight * max(1, counts[word]) / (total + 1)) / (counts[context] + weight))
+
+    for i, t in enumerate(words):
+        assert found[i]["n_known"] == sum(counts[w] > 0 for w in t[1:]) and found[i]["train_tokens"] == total
+        assert found[i]["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in t[1:]))
+        assert found[i]["score"] == pytest.approx(sum(map(score, t, t[1:])), abs=0.0002 * len(t))
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     rows = [(1, side, 0, "user", "Hi") for side in (True, False)] + [(1, True, 1, "assistant", "Yes"), (1, False, 1, "assistant", None), (2, True, 0, None, "Only")]
