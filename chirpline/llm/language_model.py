@@ -259,8 +259,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", held_out.alias("held_out"), F.spark_partition_id().alias("part"), F.coalesce("text", F.lit("")).alias("text"))
     chunks = keep_table(docs.mapInPandas(_read, _CHUNK))
-    parts = -(-(chunks.agg(F.sum("n_words")).first()[0] or 0) // PART) or 1
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts, shards = (-(-(n or 0) // PART) or 1 for n in chunks.agg(F.sum("n_words"), F.sum("n_tokens")).first())
     dealt = chunks.select("chunk", "words", "counts").mapInPandas(_deal_words(parts), _WORDS)
     sums = keep_table(dealt.groupBy("part").applyInPandas(_add_up, _SUMS))
     total, different = sums.agg(F.coalesce(F.sum("learnt"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()

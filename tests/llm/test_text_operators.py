@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chirpline.llm import language_model
 from chirpline.llm.fingerprints import likeness, with_fingerprint, with_next_row
 from chirpline.llm.jaccard_join import similar_groups
 from chirpline.llm.language_model import score_texts
@@ -138,6 +139,19 @@ def test_language_model_matches_a_direct_count(spark):
         assert found[i]["score"] == pytest.approx(sum(map(score, t, t[1:])), abs=0.0002 * len(t))
 
 
+def test_language_model_has_more_shards_for_more_text(spark, monkeypatch):
+    score_shard = language_model._score_shard
+
+    def score_small_shard(rows):
+        assert rows["words"].map(len).sum() <= 4 * 2000
+        return score_shard(rows)
+
+    monkeypatch.setattr(language_model, "PART", 1000)
+    monkeypatch.setattr(language_model, "_score_shard", score_small_shard)
+    table = spark.createDataFrame([(i, " ".join(prose(i, 500)), "a") for i in range(40)], DOC)
+    assert score_texts(table, F.lit(False)).count() == 40
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     rows = [(1, side, 0, "user", "Hi") for side in (True, False)] + [(1, True, 1, "assistant", "Yes"), (1, False, 1, "assistant", None), (2, True, 0, None, "Only")]
