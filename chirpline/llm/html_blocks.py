@@ -12,6 +12,7 @@ adverts and reader comments added) teach it to do without those tags.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +27,8 @@ from chirpline.llm.text import set_aside
 from chirpline.sources.tables import read_table
 
 SAMPLE = 300
-SAMPLE_CHARS = 15_000
+#: Of a longer page, so many blocks are learnt from, and of a longer block, so many characters.
+SAMPLE_BLOCKS, SAMPLE_CHARS = 80, 10_000
 HIDDEN = 16
 PATH_INPUTS, WORD_INPUTS = 128, 32
 INPUTS = PATH_INPUTS + WORD_INPUTS + 6
@@ -118,7 +120,8 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     return row
 
 
-def inputs(page: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+def inputs(page: list[tuple[tuple[str, ...], str, int]], before: int = 0, after: int = 0) -> np.ndarray:
+    """One row per block; ``before`` and ``after`` count the page's blocks around those given."""
     rows = np.zeros((len(page), INPUTS), np.float32)
     for i, (path, text, linked) in enumerate(page):
         words = text.lower().split()
@@ -127,7 +130,7 @@ def inputs(page: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
         rows[i, PATH_INPUTS:-6] = hashed / np.sqrt((hashed**2).sum())
         rows[i, -6:] = (
             np.log1p(len(words)) / 5, min(1, linked / len(text)), text[-1] in ".!?", text.count(",") / len(words),
-            i / len(page), 1 / (1 + i),
+            (before + i) / (before + len(page) + after), 1 / (1 + before + i),
         )
     return rows
 
@@ -186,7 +189,7 @@ class BlockLabeller:
                 to_given[:, t] = gate
                 to_hidden += h.T @ gate
                 dh, dc = (1 - m) * dh + gate @ self.p[f"h{way}"].T, (1 - m) * dc + dnew * f
-            out |= {f"x{way}": np.einsum("btd,btg->dg", x, to_given), f"h{way}": to_hidden, f"b{way}": to_given.sum((0, 1))}
+            out |= {f"x{way}": x.reshape(-1, INPUTS).T @ to_given.reshape(-1, 4 * HIDDEN), f"h{way}": to_hidden, f"b{way}": to_given.sum((0, 1))}
         return out
 
     def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = STEPS, batch: int = 24, rate: float = 0.01) -> None:
@@ -266,21 +269,58 @@ def other_layout(page: list, y: np.ndarray, spare: list[str], rng: np.random.Gen
     return out, np.array(labels)
 
 
+def part_to_learn(page: list, y: np.ndarray, seed: int) -> tuple[list, list[float], int, int]:
+    """The page's blocks and labels, and how many blocks are before and after them.
+
+    Of a long page they are those around one place where the article begins or ends.
+    """
+    start = 0
+    if len(page) > SAMPLE_BLOCKS:
+        rng = np.random.default_rng(seed)
+        edge = rng.choice(np.flatnonzero(np.diff(y, prepend=0, append=0)))
+        start = int(np.clip(edge - rng.integers(SAMPLE_BLOCKS // 4, 3 * SAMPLE_BLOCKS // 4), 0, len(page) - SAMPLE_BLOCKS))
+    some = []
+    for path, text, linked in page[start:start + SAMPLE_BLOCKS]:
+        short = text if len(text) <= SAMPLE_CHARS else text[:SAMPLE_CHARS // 2] + text[-SAMPLE_CHARS // 2:]
+        some.append((path, short, linked * len(short) // len(text)))
+    return some, y[start:start + SAMPLE_BLOCKS].tolist(), start, len(page) - start - len(some)
+
+
+def _draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of the pages that mark their article, the ``SAMPLE`` with the smallest hashes."""
+    found: dict[int, str] = {}
+    for batch in batches:
+        for key, html in zip(batch["key"], batch["html"]):
+            if key in found or len(found) == SAMPLE and key > max(found):
+                continue
+            page = blocks(html)
+            if (y := marked_blocks(page)) is not None:
+                found[key] = json.dumps(part_to_learn(page, y, key % 2**32))
+                if len(found) > SAMPLE:
+                    del found[max(found)]
+    if found:
+        yield pd.DataFrame({"key": list(found), "page": list(found.values())})
+
+
 def fit_labeller(pages: DataFrame) -> BlockLabeller:
-    """Train on up to ``SAMPLE`` pages of at most ``SAMPLE_CHARS`` characters, drawn by a hash, each in three layouts.
+    """Train on up to ``SAMPLE`` different pages that mark their article, drawn by a hash, each in three layouts.
 
     If no page marks its article, the network stays untrained and keeps every block.
     """
-    drawn = pages.select("html").where(F.length("html") <= SAMPLE_CHARS).orderBy(F.xxhash64("html"), "html").limit(SAMPLE)
-    found = [(page, y) for row in drawn.collect() if (page := blocks(row["html"])) and (y := marked_blocks(page)) is not None]
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)")).select(F.xxhash64("html").alias("key"), "html")
+    drawn = marked.mapInPandas(_draw, "key long, page string").groupBy("key").agg(F.min("page").alias("page")).orderBy("key").limit(SAMPLE)
+    found = []
+    for row in drawn.collect():
+        page, y, before, after = json.loads(row["page"])
+        found.append(([(tuple(path), text, linked) for path, text, linked in page], np.array(y), before, after))
     model = BlockLabeller()
     if not found:
         model.p["out"][:], model.p["bias"][:] = 0, 1
         return model
     rng = np.random.default_rng(1)
-    spare = [text for page, _ in found for _, text, _ in page]
-    found += [other_layout(page, y, spare, rng) for page, y in found for _ in range(2)]
-    model.fit([inputs(page) for page, _ in found], [y for _, y in found])
+    spare = [text for page, *_ in found for _, text, _ in page]
+    found += [(*other_layout(page, y, spare, rng), before, after) for page, y, before, after in found for _ in range(2)]
+    model.fit([inputs(page, before, after) for page, _, before, after in found], [y for _, y, *_ in found])
     return model
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,15 @@ def test_articles_are_found_in_other_layouts(spark):
     other = "<div id=menu><a>Home</a></div><div class='post-content'><p>One &amp; two\n three, at last.</p><p>Four more words here.</p></div><div class=comments><p>Nice one.</p></div>"
     found = with_article(spark.createDataFrame([(other, 1), (None, 2)], "html string, article int"), model).collect()
     assert [r["article"] for r in found] == ["One & two three, at last.\nFour more words here.", ""]
+
+
+def test_articles_are_learnt_from_few_long_pages_among_others(spark):
+    rng = random.Random(4)
+    menu = lambda: "<nav>" + "".join(f"<a href=a>{sentence(rng, 2)}</a><hr>" for _ in range(20)) + "</nav>"
+    long = lambda: f"<body>{menu()}<article>" + "".join(f"<p>{sentence(rng, 14)}</p>" for _ in range(300)) + f"</article><footer>{sentence(rng, 3)}</footer></body>"
+    pages = [long() for _ in range(30)]
+    assert min(map(len, pages)) > 15_000
+    model = fit_labeller(spark.createDataFrame([(p,) for p in pages] + [(f"<div>{sentence(rng)}</div>",) for _ in range(2000)], "html string"))
+    page = long()
+    text = with_article(spark.createDataFrame([(page,)], "html string"), model).first()["article"]
+    assert text.split("\n") == re.findall("<p>(.*?)</p>", page)
