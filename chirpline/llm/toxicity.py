@@ -34,10 +34,13 @@ DECAY = 0.7
 SPAN = 5
 #: Share of a landmark's weight that a word must contain; below it counts as unlike the landmark.
 FLOOR = 0.6
+#: Landmarks of up to three letters stand for the whole word; longer words that contain one stay below this.
+WHOLE = 0.999
 MAX_WORD = 40
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
-# 1 to 26 are a to z, 27 to 57 share the letters beyond, 0 is no letter; 58 and 59 mark the ends of a word.
+# 1 to 26 are a to z, 27 to 57 share the letters up to U+2FFF, 0 is no letter; 58 and 59 mark the ends of a word.
+# Characters from U+3000 up have codes of their own above these.
 _CODE = 27 + np.arange(0x3000) % 31
 _CODE[:0xC0] = 0
 _CODE[[ord(c) for c in _LETTERS]] = np.arange(1, 27)
@@ -46,13 +49,21 @@ _TRIPLES = 1 << 15
 _NO_ENDS = {ord("^"): None, ord("$"): None}
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
+_UNSPACED = re.compile("[\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uac00-\ud7a3\uf900-\ufaff\U00020000-\U0003ffff]+")
 _GAPS = [(i, j) for i in range(1, SPAN - 1) for j in range(1, SPAN - i)]
 
 
+def _with_pairs(text: str) -> str:
+    """Chinese, Japanese and Korean with every two neighbouring characters as a word, since blanks do not part words there."""
+    if text.isascii():
+        return text
+    return _UNSPACED.sub(lambda m: f" {' '.join(m[0][i:i + 2] for i in range(max(1, len(m[0]) - 1)))} ", text)
+
+
 def sentences(text: str | None) -> list[list[str]]:
     """Words of each sentence in lower case; letters set apart by blanks are one word."""
     joined = _SPELLED.sub(lambda m: m[0].replace(" ", ""), (text or "").lower())
-    found = [s.split() for s in _SENTENCE_END.split(joined)]
+    found = [s.split() for s in _SENTENCE_END.split(_with_pairs(joined))]
     if any(len(w) > MAX_WORD for s in found for w in s):
         # Long strings without a blank are looked at in overlapping parts.
         found = [[w[i:i + MAX_WORD] for w in s for i in range(0, len(w), MAX_WORD // 2) if not i or i + MAX_WORD // 2 < len(w)] for s in found]
@@ -66,7 +77,10 @@ def _triples(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     codes = np.zeros((len(strings), MAX_WORD + SPAN), np.int64)
     for row, string in zip(codes, strings):
-        points = _CODE[np.minimum(np.frombuffer(string.encode("utf-32-le", "surrogatepass"), np.uint32), len(_CODE) - 1)]
+        characters = np.frombuffer(string.encode("utf-32-le", "surrogatepass"), np.uint32)
+        points = _CODE[np.minimum(characters, len(_CODE) - 1)]
+        if not string.isascii():
+            points = np.where(characters < len(_CODE), points, 64 + characters.astype(np.int64) * 2654435761 % (1 << 20))
         points = points[points > 0][:MAX_WORD]
         row[:len(points)] = points
     number, code, weight = [], [], []
@@ -91,12 +105,17 @@ def _inside(word: str) -> str:
     return f"^{word.translate(_NO_ENDS)}$"
 
 
+def _is_short(landmark: str) -> bool:
+    return landmark.endswith("$") and len(landmark) <= 5
+
+
 class ToxicityModel:
     """Landmarks, the machine's weights and the calibration of its output."""
 
     def __init__(self, landmarks: list[str]) -> None:
         marks = kernel_vectors(landmarks or ["^"])
         self.marks = marks / np.maximum((marks**2).sum(1, keepdims=True), 1e-9)  # 1 for a word that contains the whole landmark
+        self.floor = np.array([WHOLE if _is_short(m) else FLOOR for m in landmarks or ["^"]])
         self.most = self.marks.max(0)
         self.columns = np.ascontiguousarray(self.marks.T)
         values, vectors = np.linalg.eigh(self.marks @ marks.T + marks @ self.marks.T)
@@ -121,8 +140,8 @@ class ToxicityModel:
             near, starts = np.unique(number, return_index=True)
             if len(near):
                 rows = np.add.reduceat(weight[:, None] * self.columns[code], starts)
-                for i in np.flatnonzero(rows.max(1) >= FLOOR):
-                    self.known[part[near[i]]] = np.where(rows[i] >= FLOOR, rows[i], 0)
+                for i in np.flatnonzero((rows >= self.floor).any(1)):
+                    self.known[part[near[i]]] = np.where(rows[i] >= self.floor, rows[i], 0)
 
     def vectors(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Per text the kernel vectors of its sentences; those unlike any landmark share one of zeros."""
@@ -184,13 +203,12 @@ def typical_strings(texts: list[str], y: np.ndarray, most: int = LANDMARKS) -> l
     """
     toxic, clean, around = Counter(), Counter(), defaultdict(set)
     for text, label in zip(texts, y):
-        found = ["", *re.findall(r"[^\W\d_]+", text.lower()), ""]
-        (toxic if label else clean).update({s for w in set(found) if len(w) > 3 for s in _stems(w)})
+        found = ["", *re.findall(r"[^\W\d_]+", _with_pairs(text.lower())), ""]
+        (toxic if label else clean).update({s for w in set(found) if w for s in _stems(w)})
         if label:
             for before, word, after in zip(found, found[1:], found[2:]):
-                if len(word) > 3:
-                    for s in _stems(word):
-                        around[s].add((before, after))
+                for s in _stems(word):
+                    around[s].add((before, after))
     n_toxic, n_clean = max(1, int(y.sum())), max(1, int(len(y) - y.sum()))
     gain = {}
     for string, n in toxic.items():
@@ -198,8 +216,9 @@ def typical_strings(texts: list[str], y: np.ndarray, most: int = LANDMARKS) -> l
         if n > 2 and n / n_toxic > 10 * clean[string] / n_clean:
             gain[string] = (n - np.sqrt(n)) / n_toxic - clean[string] / n_clean
     chosen: list[str] = []
+    start = lambda s: s if _is_short(s) else s.rstrip("$")  # a short word is not the beginning of others
     for string in sorted(gain, key=lambda s: (-gain[s], -len(s), s)):
-        if not any(string.startswith(c.rstrip("$")) or c.startswith(string.rstrip("$")) for c in chosen):
+        if not any(string.startswith(start(c)) or c.startswith(start(string)) for c in chosen):
             chosen.append(string)
             if len(chosen) == most:
                 break

@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from chirpline.llm.html_blocks import fit_labeller, with_article
 from chirpline.llm.quality_classifier import fit_quality, with_score
-from chirpline.llm.toxicity import fit_toxicity
+from chirpline.llm.toxicity import ToxicityModel, fit_toxicity, typical_strings
 
 
 def sentence(rng: random.Random, words: int = 9) -> str:
@@ -50,6 +51,19 @@ def test_toxicity_finds_words_with_inserted_characters(spark):
     assert min(plain, spelled) > max(clean, empty)
 
 
+def test_toxicity_finds_short_words_and_unspaced_scripts():
+    # Made-up texts; "zug" and the two characters stand for insults.
+    rng = random.Random(5)
+    han = lambda n: "".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(n))
+    for insult, text in (("zug", lambda bad: sentence(rng).replace(" ", f" {bad} " if bad else " ", 1)), ("\u7b28\u86cb", lambda bad: han(6) + bad + han(6))):
+        y = np.arange(200) % 4 == 0
+        texts = [text(insult if bad else "") for bad in y]
+        model = ToxicityModel(typical_strings(texts, y))
+        model.fit(list(model.vectors(texts)), y.astype(float))
+        toxic, clean = model.score([text(insult) for _ in range(20)]), model.score([text("") for _ in range(20)])
+        assert toxic.min() > 0.5 > clean.max()
+
+
 def test_articles_are_found_in_other_layouts(spark):
     rng = random.Random(3)
     page = lambda: (
