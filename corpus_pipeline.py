@@ -35,9 +35,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = similar_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, and one row of it if it is repeated.
+
+    Documents without an id are told apart by their text, and come after those with one.
+    """
+    key = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+    copies = similar_groups(docs.select(key.alias("doc_id"), "text")).where("component_id <> doc_id").select(F.col("doc_id").alias("key")).distinct()
+    return set_aside(docs, key.alias("key")).join(copies, "key", "left_anti").select("row.*").dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

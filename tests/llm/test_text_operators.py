@@ -18,6 +18,7 @@ from chirpline.llm.line_rules import with_line_rules
 from chirpline.llm.mixing import mix
 from chirpline.llm.packing import bin_completion, pack
 from chirpline.llm.preferences import preference_pairs
+from corpus_pipeline import keep_one_of_each_group
 
 DOC = "doc_id long, text string, source string"
 
@@ -75,6 +76,13 @@ def test_chains_of_near_copies_are_one_group(spark):
     assert {r["doc_id"]: r["component_id"] for r in similar_groups(rows).collect()} == dict(enumerate(label))
 
 
+def test_one_document_of_each_group_is_kept(spark):
+    texts = [" ".join(prose(i, 100)) for i in range(4)]
+    rows = [(1, texts[0], "a"), (1, texts[0], "a"), (2, texts[0], "a"), (None, texts[0], "a"), (None, texts[1], "a"), (None, texts[1], "a"), (3, texts[2], "a"), (None, texts[3], "a")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, DOC), "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, texts[0]), (None, texts[1]), (3, texts[2]), (None, texts[3])])
+
+
 def test_line_rules_remove_noise_and_keep_clean_text(spark):
     clean = " ".join(prose(3, 40)) + "."
     rows = [(1, clean), (2, clean + "\nHome | News | About"), (3, "Buy!! now!! cheap!! " * 9), (4, "again " * 50), (5, None), (6, clean + "\nAll rights reserved")]
