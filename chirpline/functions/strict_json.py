@@ -2,8 +2,8 @@
 
 Spark's JSON reader is lenient: it ignores unknown keys, turns any value into text
 for a string column and returns partly filled rows for bad input.  The tweet table
-and the message topic need the opposite, so text is parsed once with
-``try_parse_json`` and every key and value kind is checked against a *spec*:
+and the message topic need the opposite, so text is parsed once and every key and value
+kind is checked against a *spec*:
 
 * ``"string"``: JSON string; ``"text"``: string or number (numbers become their text);
 * ``"bigint"``: integer within 64 bits; ``"number"``: any JSON number;
@@ -22,8 +22,25 @@ NUMBER_KINDS = ("BIGINT", "DOUBLE")
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text to a VARIANT; null for empty, truncated or otherwise invalid text."""
-    return F.try_parse_json(text)
+    """Parse text that is one JSON value to a VARIANT; null for empty, truncated or otherwise invalid text.
+
+    The parser ignores what follows the first value.  So the text is parsed as the first of
+    two elements of an array; the second is the text's own hash, which no text can hold in
+    the right place to pass for more than one value.  A key that occurs twice in an object
+    makes the text invalid.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))), "$", "array<variant>")
+    whole = (F.size(both) == 2) & (F.get(both, 1).try_cast("string") == F.md5(text))
+    return F.when(whole, F.get(both, 0))
+
+
+#: All that stands before a number outside of strings, and the number.
+_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text whose numbers have become strings, digit by digit as they were written."""
+    return F.regexp_replace(text, _NUMBER, '$1"$2"')
 
 
 def kind(node: Column) -> Column:
@@ -48,15 +65,6 @@ def is_object(node: Column) -> Column:
     return as_object(node).isNotNull()
 
 
-def is_single_object(text: Column, node: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, with nothing but white space around it.
-
-    The parser stops after the first value.  In brackets, text after the object breaks the array or adds to it.
-    """
-    alone = F.size(as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))) == 1
-    return is_object(node) & F.coalesce(alone, F.lit(False))
-
-
 def _present(node: Column) -> Column:
     return node.isNotNull() & (kind(node) != F.lit("VOID"))
 

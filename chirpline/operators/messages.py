@@ -31,6 +31,9 @@ MESSAGE_SPEC = {
     },
 }
 
+#: Finds, in the schema of a message, text fields that hold a number, or numbers and texts.
+_NUMBER_FOR_TEXT = r"\b(usr|tstamp|tweet|text|screen_name|lang|name|country_code): (BIGINT|DOUBLE|FLOAT|DECIMAL|VARIANT)"
+
 SPAM_PREFIX = "tmj_"
 
 DECODED_COLUMNS = [
@@ -69,8 +72,11 @@ def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     texts_only = pin(
         envelopes, payload_text(F.col("payload")), "_text", "message_id", "publish_time", "received_at", "payload", *keep
     )
-    staged = pin(texts_only, J.parse(F.col("_text")), "_v")
-    v = F.col("_v")
+    parsed = pin(texts_only, J.parse(F.col("_text")), "_v")
+    # A number where text is expected keeps its digits as written; few messages hold one.
+    quoted = F.when(J.kind(F.col("_v")).rlike(_NUMBER_FOR_TEXT), J.parse(J.quote_numbers(F.col("_text"))))
+    staged = pin(parsed, F.coalesce(quoted, F.col("_v")), "_t")
+    v, t = F.col("_v"), F.col("_t")
     hashtags = J.value_of(v, "$.hashtags", "array<variant>")
     missing = (
         _missing(J.child(v, "usr"))
@@ -78,28 +84,28 @@ def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
         | F.coalesce(F.exists(hashtags, lambda e: _missing(J.child(e, "text"))), F.lit(False))
     )
     reason = (
-        F.when(v.isNull() | ~J.is_single_object(F.col("_text"), v), F.lit("malformed"))
+        F.when(~J.is_object(v), F.lit("malformed"))
         .when(J.unknown_key(v, MESSAGE_SPEC), F.lit("unknown_key"))
         .when(J.wrong_shape(v, MESSAGE_SPEC), F.lit("wrong_shape"))
         .when(missing, F.lit("missing_field"))
     )
 
     def texts(path: str, key: str) -> Column:
-        return F.transform(J.value_of(v, path, "array<variant>"), lambda e: J.value_of(e, f"$.{key}", "string"))
+        return F.transform(J.value_of(t, path, "array<variant>"), lambda e: J.value_of(e, f"$.{key}", "string"))
 
     return staged.select(
         "message_id", "publish_time", "received_at", "payload", *keep,
-        J.value_of(v, "$.usr", "string").alias("usr"),
-        J.value_of(v, "$.tstamp", "string").alias("tstamp"),
-        J.value_of(v, "$.tweet", "string").alias("tweet"),
+        J.value_of(t, "$.usr", "string").alias("usr"),
+        J.value_of(t, "$.tstamp", "string").alias("tstamp"),
+        J.value_of(t, "$.tweet", "string").alias("tweet"),
         texts("$.hashtags", "text").alias("hashtags"),
         texts("$.mentions", "screen_name").alias("mentions"),
         J.value_of(v, "$.location.geolocated", "boolean").alias("geolocated"),
         J.value_of(v, "$.location.coordinates.lon", "double").alias("lon"),
         J.value_of(v, "$.location.coordinates.lat", "double").alias("lat"),
-        J.value_of(v, "$.lang", "string").alias("lang"),
-        J.value_of(v, "$.place.name", "string").alias("place_name"),
-        J.value_of(v, "$.place.country_code", "string").alias("country_code"),
+        J.value_of(t, "$.lang", "string").alias("lang"),
+        J.value_of(t, "$.place.name", "string").alias("place_name"),
+        J.value_of(t, "$.place.country_code", "string").alias("country_code"),
         reason.alias("reason"),
     )
 

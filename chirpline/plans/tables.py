@@ -51,9 +51,7 @@ def create_table(spark: SparkSession, name: str, schema, required: bool = False)
 def append_by_name(df: DataFrame, name: str) -> None:
     """Append rows to an existing table, matching columns by name (never by position)."""
     target = df.sparkSession.table(name)
-    df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns]).write.mode(
-        "append"
-    ).saveAsTable(name)
+    df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns]).write.insertInto(name)
 
 
 def scan_ndjson_view(spark: SparkSession, name: str, lines: DataFrame) -> DataFrame:
@@ -101,31 +99,55 @@ def external_excerpts(spark: SparkSession, glob: str, database: str = DEFAULT_DA
     return spark.sql(f"SELECT usr, tstamp, content FROM {database}.{table} LIMIT {int(limit)}")
 
 
-def append_load(spark: SparkSession, database: str, parts: dict[str, DataFrame], origin: str = "") -> str:
+def _stored(database: str, name: str) -> str:
+    return f"{database}.{name}_by_load"
+
+
+def append_load(spark: SparkSession, database: str, parts: dict[str, DataFrame], origin: str = "",
+                partition_by: dict[str, str] | None = None) -> str:
     """Append rows to several tables as one load and return the load's id.
 
-    Each table has one partition per load.  The id enters the list of finished loads
-    last, in one file, and readers skip loads that are not listed (:func:`finished`), so
-    a load that fails midway shows in none of the tables.
+    The rows go to managed tables that also hold each row's load.  The load's id enters the
+    list of finished loads last, in one file.  The tables' own names stand for views of the
+    rows of listed loads, so a load that fails midway shows in none of them.
+
+    Tables are partitioned by the day of loading, or by the column that ``partition_by``
+    names for them.
     """
     ensure_database(spark, database)
     load_id = uuid.uuid4().hex
+    _create_by_load(spark, f"{database}.{LOADS_TABLE}", "load_id string, origin string")
     for name, rows in parts.items():
-        rows.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").saveAsTable(f"{database}.{name}")
+        partition = (partition_by or {}).get(name, "loaded_on")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        _create_by_load(spark, _stored(database, name), f"{columns}, load_id string" + ", loaded_on date" * (partition == "loaded_on"), partition)
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {database}.{name} AS SELECT {', '.join(f'`{c}`' for c in rows.columns)} "
+            f"FROM {_stored(database, name)} WHERE load_id IN (SELECT load_id FROM {database}.{LOADS_TABLE})"
+        )
+    for name, rows in parts.items():
+        append_by_name(rows.withColumns({"load_id": F.lit(load_id), "loaded_on": F.current_date()}), _stored(database, name))
     entry = spark.createDataFrame([(load_id, origin)], "load_id string, origin string")
-    entry.coalesce(1).write.mode("append").saveAsTable(f"{database}.{LOADS_TABLE}")
+    append_by_name(entry.coalesce(1), f"{database}.{LOADS_TABLE}")
     return load_id
 
 
-def finished(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """The rows of ``name`` from finished loads."""
-    loads = spark.table(f"{database}.{LOADS_TABLE}").select("load_id")
-    return spark.table(f"{database}.{name}").join(loads, "load_id", "left_semi").drop("load_id")
+def _create_by_load(spark: SparkSession, name: str, columns: str, partition: str | None = None) -> None:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet" + (f" PARTITIONED BY ({partition})" if partition else ""))
+
+
+def load_of(spark: SparkSession, origin: str, database: str = DEFAULT_DATABASE) -> str | None:
+    """The id of a finished load from ``origin``, if there is one."""
+    if not spark.catalog.tableExists(f"{database}.{LOADS_TABLE}"):
+        return None
+    found = spark.table(f"{database}.{LOADS_TABLE}").where(F.col("origin") == origin).first()
+    return found and found["load_id"]
 
 
 def rows_of_load(spark: SparkSession, load_id: str, name: str = LOADED_TABLE, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The rows that one load appended to ``name``."""
-    return spark.table(f"{database}.{name}").where(F.col("load_id") == load_id).drop("load_id")
+    columns = spark.table(f"{database}.{name}").columns
+    return spark.table(_stored(database, name)).where(F.col("load_id") == load_id).select(*columns)
 
 
 def load_tweets(spark: SparkSession, lines: DataFrame, database: str = DEFAULT_DATABASE) -> str:
@@ -169,9 +191,9 @@ def load_tweets_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 def load_new_files(spark: SparkSession, lines: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Load the lines of those files that no earlier load has entered in the ledger; returns the ledger."""
     if spark.catalog.tableExists(f"{database}.{LEDGER_TABLE}"):
-        lines = lines.join(finished(spark, LEDGER_TABLE, database), "source_file", "left_anti")
+        lines = lines.join(spark.table(f"{database}.{LEDGER_TABLE}"), "source_file", "left_anti")
     load_with_quarantine(spark, lines, database)
-    return finished(spark, LEDGER_TABLE, database)
+    return spark.table(f"{database}.{LEDGER_TABLE}")
 
 
 def loaded_rows(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -184,11 +206,8 @@ def loaded_rows(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATA
     files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     origin = f"{data_dir} {state[0]} {state[1]}"
-    if spark.catalog.tableExists(f"{database}.{LOADS_TABLE}"):
-        earlier = spark.table(f"{database}.{LOADS_TABLE}").where(F.col("origin") == origin).first()
-        if earlier:
-            return rows_of_load(spark, earlier["load_id"], database=database)
-    return rows_of_load(spark, load_with_quarantine(spark, lines, database, origin), database=database)
+    load_id = load_of(spark, origin, database) or load_with_quarantine(spark, lines, database, origin)
+    return rows_of_load(spark, load_id, database=database)
 
 
 def tweet_json_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ PAYLOADS = [
     (b'{"usr":"ann"}', "missing_field", []),
     (b'{"hashtags":[]}', "missing_field", []),
     (b"null", "malformed", []),
+    (b'{"usr":"ann","hashtags":[]}] junk', "malformed", []),
+    (b'{"usr":1.50,"hashtags":[{"text":1e3},{"text":"1.0"},{"text":-0}],"location":{"coordinates":{"lon":1.50,"lat":2}}}', None, ["1e3", "1.0", "-0"]),
     (b'{"usr":"ann","hashtags":[{"text":null}]}', "missing_field", []),
     (b'{"usr":"caf\xff","hashtags":[{"text":"b"}]}', None, ["b"]),
 ]

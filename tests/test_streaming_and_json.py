@@ -50,13 +50,21 @@ def test_stream_counts_what_the_batch_report_counts(spark, tmp_path, length, sli
 
 
 @pytest.mark.parametrize("text,single", [
-    ('{"usr": "a"}', True), ('{"usr": "a"}\t\n', True), ('{"usr": "a"} {"usr": "b"}', False), ('{"usr": "a"}}', False), ('[1]', False), ("", False),
+    ('{"usr": "a"}', True), ('{"usr": "a"}\t\n', True), ('{"usr": "a"}] junk', False), ('{"usr": "a"}, {}', False), ('{"usr": "a"', False), ("null", False), ('{"usr": "a"} {"usr": "b"}', False), ('{"usr": "a"}}', False), ('[1]', False), ("", False),
 ])
 def test_one_json_object(spark, text, single):
-    row = spark.createDataFrame([(text,)], "v string").select(J.is_single_object(F.col("v"), F.try_parse_json("v")).alias("x")).first()
+    row = spark.createDataFrame([(text,)], "v string").select(J.is_object(J.parse(F.col("v"))).alias("x")).first()
     assert bool(row["x"]) is single
 
 
+def test_numbers_become_strings_as_written(spark):
+    text = r'{"a": 1.50, "b 2": [-0, 1e3, "x 12 \" 5"], "c": {"d": 1e400}, "e": true} '
+    quoted = r'{"a": "1.50", "b 2": ["-0", "1e3", "x 12 \" 5"], "c": {"d": "1e400"}, "e": true} '
+    long = '{"t": "' + "9 " * 50_000 + '"}'
+    found = spark.createDataFrame([(text,), (long,)], "v string").select(J.quote_numbers(F.col("v"))).collect()
+    assert [r[0] for r in found] == [quoted, long]
+
+
 def test_a_long_path_is_one_component(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(spark.range(62).toDF("node"), links).collect()

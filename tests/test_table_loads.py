@@ -17,7 +17,7 @@ VALID = [
     '{"usr": null}', '{}\t', '{"usr": "ann"}', '{"usr": "ann"}',
 ]
 INVALID = [
-    "", "{", '{"usr": "a"} {"usr": "b"}', '{"usr": "a"}}', '{"user": "a"}', '{"location": {"lon": 1}}', '{"usr": 5}',
+    '{"usr": "a"}] junk', '{"usr": "a"}, {}', '{"usr": "a", "usr": "b"}', "", "{", '{"usr": "a"} {"usr": "b"}', '{"usr": "a"}}', '{"user": "a"}', '{"location": {"lon": 1}}', '{"usr": 5}',
     '{"favourites": "3"}', '{"favourites": 9223372036854775808}', '{"tstamp": ""}', '{"tstamp": "2026-02-30"}', "[{}]", '{"location": 1}',
 ]
 
@@ -38,15 +38,15 @@ def test_one_bad_line_leaves_the_table_unchanged(spark, database):
     tables.load_tweets(spark, lines_of(spark, {"a": VALID}), database)
     with pytest.raises(Exception, match="invalid line"):
         tables.load_tweets(spark, lines_of(spark, {"b": VALID + ['{"usr": 5}']}), database)
-    found = tables.finished(spark, tables.LOADED_TABLE, database)
+    found = spark.table(f"{database}.{tables.LOADED_TABLE}")
     assert found.count() == len(VALID)
     assert found.where("usr = 'ann'").count() == 4
 
 
 def test_loaded_and_quarantined_lines_are_the_input(spark, database):
     tables.load_with_quarantine(spark, lines_of(spark, {"a": VALID + INVALID}), database)
-    assert tables.finished(spark, tables.LOADED_TABLE, database).count() == len(VALID)
-    bad = tables.finished(spark, tables.QUARANTINE_TABLE, database).orderBy("line_no").collect()
+    assert spark.table(f"{database}.{tables.LOADED_TABLE}").count() == len(VALID)
+    bad = spark.table(f"{database}.{tables.QUARANTINE_TABLE}").orderBy("line_no").collect()
     assert [(r["source_file"], r["line_no"], r["value"]) for r in bad] == [("a", i, v) for i, v in enumerate(INVALID, len(VALID) + 1)]
     assert all(r["reason"] for r in bad)
 
@@ -56,8 +56,8 @@ def test_a_load_that_fails_midway_shows_nowhere(spark, database):
     tables.append_load(spark, database, {"one": good, "two": good})
     with pytest.raises(Exception, match="stop"):
         tables.append_load(spark, database, {"one": good, "two": good.select(F.raise_error(F.lit("stop")).cast("bigint").alias("n"))})
-    assert spark.table(f"{database}.one").count() == 6
-    assert tables.finished(spark, "one", database).count() == tables.finished(spark, "two", database).count() == 3
+    assert spark.table(f"{database}.one_by_load").count() == 6
+    assert spark.table(f"{database}.one").count() == spark.table(f"{database}.two").count() == 3
 
 
 def test_files_are_loaded_once(spark, database):
@@ -65,7 +65,7 @@ def test_files_are_loaded_once(spark, database):
     tables.load_new_files(spark, lines_of(spark, first), database)
     ledger = tables.load_new_files(spark, lines_of(spark, first | second), database)
     assert {tuple(r) for r in ledger.collect()} == {("a", len(VALID), 2), ("b", 1, 0), ("c", 0, 3)}
-    assert tables.finished(spark, tables.LOADED_TABLE, database).count() == len(VALID) + 1
+    assert spark.table(f"{database}.{tables.LOADED_TABLE}").count() == len(VALID) + 1
 
 
 def test_reports_load_a_folder_once_and_again_when_it_changes(spark, database, tmp_path):
@@ -84,7 +84,7 @@ def test_external_table_holds_what_a_load_accepts(spark, database, tmp_path):
     tables.create_external_table(spark, name, str(tmp_path / "*.json"))
     tables.load_tweets(spark, lines_of(spark, {"a": VALID}), database)
     key = lambda r: str(r)
-    assert sorted(spark.table(name).collect(), key=key) == sorted(tables.finished(spark, tables.LOADED_TABLE, database).collect(), key=key)
+    assert sorted(spark.table(name).collect(), key=key) == sorted(spark.table(f"{database}.{tables.LOADED_TABLE}").collect(), key=key)
     (tmp_path / "b.json").write_text(VALID[0] + "\n")
     assert spark.table(name).count() == len(VALID) + 1
     spark.sql(f"DROP VIEW {name}")
@@ -109,11 +109,11 @@ def test_archive_lines_are_loaded_quarantined_or_rejected(spark, database):
         "k4|four|text|ann|2026-03-14 10:00:00",
     ]
     batch_jobs.archive_to_table(spark, lines_of(spark, {"a": lines}), database)
-    loaded = tables.finished(spark, tables.LOADED_TABLE, database).collect()
+    loaded = spark.table(f"{database}.{tables.LOADED_TABLE}").collect()
     assert [(r["key"], r["sentiment"]) for r in loaded] == [("k1", 0.1)]
-    quarantined = tables.finished(spark, "archive_quarantine", database).collect()
+    quarantined = spark.table(f"{database}.archive_quarantine").collect()
     assert {tuple(r) for r in quarantined} == {("a", 2, "tstamp"), ("a", 3, "longitude")}
-    assert [tuple(r) for r in tables.finished(spark, "archive_rejects", database).collect()] == [("a", 4, lines[3], "tweetid")]
+    assert [tuple(r) for r in spark.table(f"{database}.archive_rejects").collect()] == [("a", 4, lines[3], "tweetid")]
 
 
 def test_line_numbers_of_files_read_in_blocks(spark, tmp_path):
