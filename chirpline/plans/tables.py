@@ -136,6 +136,12 @@ def _create_by_load(spark: SparkSession, name: str, columns: str, partition: str
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet" + (f" PARTITIONED BY ({partition})" if partition else ""))
 
 
+def see_new_loads(spark: SparkSession, database: str, names: list[str]) -> None:
+    """Let ``spark`` see loads that another session, such as a stream's own, has finished in the meantime."""
+    for name in [_stored(database, n) for n in names] + [f"{database}.{LOADS_TABLE}"]:
+        spark.catalog.refreshTable(name)
+
+
 def load_of(spark: SparkSession, origin: str, database: str = DEFAULT_DATABASE) -> str | None:
     """The id of a finished load from ``origin``, if there is one."""
     if not spark.catalog.tableExists(f"{database}.{LOADS_TABLE}"):
