@@ -1,19 +1,24 @@
 """Streaming job: the top hashtags of each event-time window of the message topic.
 
-Plan, per micro-batch::
+Two queries share the work.  The first decodes every delivery once and appends it to a table
+of messages, the undecodable ones with their reason and payload::
 
-    envelopes --watermark(publish_time)--> first delivery per message_id   [stateful]
-      --> decode (strict) --> windows of publish_time
-      --> keep messages received by window end + delay
-      --> drop spam --> explode hashtags --> count per (window, hashtag)      [stateful, append]
+    envelopes --> decode (strict) --> <table>_messages, and <table>_quarantine as a view of it
+
+The second reads that table as it grows::
+
+    messages --watermark(publish_time)--> first delivery per message                [stateful]
+      --> drop undecodable messages and spam --> explode hashtags
+      --> windows that the message was received in time for
+      --> count per (window, hashtag)                                       [stateful, append]
       --> foreachBatch: top-N per window, stamp, idempotent write
 
 The lateness rule is stated on the consumer clock (``received_at``), so the result
 equals the batch report over the same envelopes.  The watermark trails publish time
-by the delay plus a margin; it only decides when a window is final and when state is
-dropped, never which rows count.  Append mode emits every window exactly once, after
-it closes; the ranking runs in ``foreachBatch`` because all rows of a closed window
-arrive in one micro-batch.
+by the window, the delay and a margin; it only decides when a window is final and when
+state is dropped, never which rows count.  No message is too late for the quarantine.
+Append mode emits every window exactly once, after it closes; the ranking runs in
+``foreachBatch`` because all rows of a closed window arrive in one micro-batch.
 
 Writes are idempotent: the table is partitioned by the window stamp and written with
 dynamic partition overwrite, and the file sink writes one folder per window the same
@@ -22,6 +27,9 @@ way, so a micro-batch replayed after a failure rewrites rather than adds rows.
 
 from __future__ import annotations
 
+import math
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +39,10 @@ from chirpline.schemas import ENVELOPE, HASHTAG_COUNT
 from chirpline.session import use_utc
 
 DEFAULT_TABLE = "popular_hashtags"
+#: Columns of the table of decoded deliveries; only undecodable ones have a reason and keep their payload.
+MESSAGES = (
+    "message_id BIGINT, publish_time TIMESTAMP, received_at TIMESTAMP, usr STRING, hashtags ARRAY<STRING>, reason STRING, payload BINARY"
+)
 
 
 def read_envelope_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -47,46 +59,53 @@ def read_envelope_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
-def _window_column(length_min: float, slide_min: float) -> tuple:
-    if slide_min <= length_min:
-        if slide_min == length_min:
-            return F.window("publish_time", W.minutes(length_min)), None
-        return F.window("publish_time", W.minutes(length_min), W.minutes(slide_min)), None
-    return F.window("publish_time", W.minutes(slide_min)), int(round(length_min * 60))
+def start_decoding(spark: SparkSession, envelopes: DataFrame, checkpoint: str, table: str, messages_dir: str,
+                   available_now: bool = False) -> StreamingQuery:
+    """Decode every delivery into ``messages_dir``, registered as ``<table>_messages`` and ``<table>_quarantine``.
+
+    The quarantine has one row per message whose first delivery cannot be decoded.  A session
+    that has read either before sees later rows after ``REFRESH TABLE <table>_messages``.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_messages ({MESSAGES}) USING parquet LOCATION '{messages_dir}'")
+    spark.sql(f"""
+        CREATE VIEW IF NOT EXISTS {table}_quarantine AS
+        SELECT message_id, first.publish_time, first.received_at, first.payload, first.reason
+        FROM (SELECT message_id, min(struct(received_at, publish_time, reason, payload)) AS first FROM {table}_messages GROUP BY message_id)
+        WHERE first.reason IS NOT NULL
+    """)
+    rejected = F.col("reason").isNotNull()
+    decoded = M.decode(envelopes).select(
+        "message_id", "publish_time", "received_at", "usr", "hashtags", "reason", F.when(rejected, F.col("payload")).alias("payload")
+    )
+    writer = decoded.writeStream.format("parquet").option("path", messages_dir).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def windowed_hashtag_counts(envelopes: DataFrame, length_min: float = 1, slide_min: float = 1,
+def windowed_hashtag_counts(messages: DataFrame, length_min: float = 1, slide_min: float = 1,
                             delay_seconds: int = 0, prefix: str = M.SPAM_PREFIX,
                             margin_seconds: int = 60) -> DataFrame:
-    """Streaming counts per (``window``, ``hashtag``), emitted once per closed window.
+    """Streaming counts per (``window_start``, ``window_end``, ``hashtag``), emitted once per closed window.
 
-    A message may arrive until its window's end plus the delay, so windows stay open for
-    their whole length, the delay and a margin behind the newest message.  Deliveries
-    that are late for a window are left out before repeated ones are, whatever their order.
+    ``messages`` is a stream of decoded deliveries.  A message may arrive until its window's
+    end plus the delay, so it is kept for the window's whole length, the delay and a margin
+    behind the newest message.  By then the smallest ``received_at`` tells its first delivery.
     """
-    open_seconds = int(round(length_min * 60)) + int(delay_seconds) + int(margin_seconds)
-    watermarked = envelopes.withWatermark("publish_time", f"{open_seconds} seconds")
-    good = M.decoded(M.decode(watermarked)).select("message_id", "publish_time", "received_at", "usr", "hashtags")
-    window_col, sparse_len = _window_column(length_min, slide_min)
-    windowed = good.withColumn("window", window_col)
-    end = F.col("window.end")
-    if sparse_len is not None:
-        end = F.col("window.start") + F.expr(f"INTERVAL {sparse_len} SECONDS")
-        windowed = windowed.where(F.col("publish_time") < end)
-    deadline = end + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    start = F.unix_micros("window.start")
-    on_time = windowed.where(F.col("received_at") <= deadline).select("message_id", "publish_time", "usr", "hashtags", start.alias("start"))
-    # Repeated deliveries are told by the publish time's watermark, so the window is put back afterwards.
-    once = on_time.dropDuplicatesWithinWatermark(["message_id", "start"])
-    counted = once.withColumn("window", window_col).where(F.col("start") == start).drop("publish_time")
-    tags = M.explode_hashtags(M.filter_spam_users(counted, prefix), "window")
-    counts = tags.groupBy("window", "hashtag").count()
-    window_end = end if sparse_len is None else (
-        F.col("window.start") + F.expr(f"INTERVAL {sparse_len} SECONDS")
-    )
-    return counts.select(
-        F.col("window.start").alias("window_start"), window_end.alias("window_end"), "hashtag", "count"
+    length, slide = int(round(length_min * 60)), int(round(slide_min * 60))
+    # Windows consist of whole panes, so a message's pane stands for its publish time.
+    pane = F.window("publish_time", f"{math.gcd(length, slide)} seconds").alias("pane")
+    first = (
+        messages.withWatermark("publish_time", f"{length + int(delay_seconds) + int(margin_seconds)} seconds")
+        .groupBy(pane, "message_id").agg(F.min(F.struct("received_at", "reason", "usr", "hashtags")).alias("first"))
+        .select("pane", "first.*")
     )
+    tags = M.explode_hashtags(M.filter_spam_users(M.decoded(first), prefix), "pane", "received_at")
+    windows = F.window(F.window_time("pane"), f"{max(length, slide)} seconds", f"{slide} seconds")
+    end = F.col("window.start") + F.expr(f"INTERVAL {length} SECONDS")
+    in_time = F.col("received_at") <= end + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    counts = tags.withColumn("window", windows).where((F.col("pane.start") < end) & in_time).groupBy("window", "hashtag").count()
+    return counts.select(F.col("window.start").alias("window_start"), end.alias("window_end"), "hashtag", "count")
 
 
 def create_result_table(spark: SparkSession, table: str, location: str | None = None) -> None:
@@ -137,22 +156,11 @@ def files_writer(output_dir: str, n: int, prefix: str = "part"):
     return write
 
 
-def quarantine_writer(table: str):
-    """foreachBatch callback: undecodable messages with their reason, once per message."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows.write.insertInto(table, overwrite=True)
-
-    return write
-
-
 def start_popular_hashtags(
     spark: SparkSession,
     envelopes: DataFrame,
     checkpoint: str,
-    table: str | None = DEFAULT_TABLE,
+    table: str = DEFAULT_TABLE,
     output_dir: str | None = None,
     length_min: float = 1,
     slide_min: float = 1,
@@ -165,36 +173,28 @@ def start_popular_hashtags(
 ) -> StreamingQuery:
     """Start the job: results go to ``table`` (created if absent) or, if given, ``output_dir`` files.
 
+    Decoded and undecodable messages go to ``<table>_messages`` and ``<table>_quarantine`` in
+    any case.  The returned query counts; with ``available_now`` all messages are decoded
+    before it starts, otherwise decoding goes on beside it.
+
     ``state_partitions`` fixes the number of state-store partitions for a new
     checkpoint (a restarted query keeps the number it was started with); size it to
     the cluster's cores, as state is kept per partition.
     """
     if state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
-    counts = windowed_hashtag_counts(envelopes, length_min, slide_min, delay_seconds, prefix)
+    messages_dir = os.path.join(checkpoint, "messages")
+    decoding = start_decoding(spark, envelopes, os.path.join(checkpoint, "decoding"), table, messages_dir, available_now)
+    if available_now:
+        decoding.awaitTermination()
+        spark.catalog.refreshTable(f"{table}_messages")
+    counts = windowed_hashtag_counts(spark.readStream.schema(MESSAGES).parquet(messages_dir), length_min, slide_min, delay_seconds, prefix)
     if output_dir:
         sink = files_writer(output_dir, n)
     else:
         create_result_table(spark, table, table_location)
         sink = table_writer(table, n)
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def start_quarantine(spark: SparkSession, envelopes: DataFrame, checkpoint: str, table: str,
-                     location: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Stream undecodable messages (first delivery per id) into a quarantine table."""
-    if not spark.catalog.tableExists(table):
-        where = f" LOCATION '{location}'" if location else ""
-        spark.sql(
-            f"CREATE TABLE {table} (message_id BIGINT, publish_time TIMESTAMP, received_at TIMESTAMP, "
-            f"payload BINARY, reason STRING, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id){where}"
-        )
-    deduped = envelopes.withWatermark("publish_time", "1 hour").dropDuplicatesWithinWatermark(["message_id"])
-    bad = M.quarantined(M.decode(deduped))
-    writer = bad.writeStream.option("checkpointLocation", checkpoint).foreachBatch(quarantine_writer(table))
+    writer = counts.writeStream.outputMode("append").option("checkpointLocation", os.path.join(checkpoint, "counting")).foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -216,11 +216,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = get_session("chirpline-popular-hashtags")
     envelopes = read_envelope_stream(spark, args.topic)
-    query = start_popular_hashtags(
+    start_popular_hashtags(
         spark, envelopes, args.checkpoint, table=args.table, output_dir=args.output_dir,
         length_min=args.minutes, slide_min=args.slide_minutes, n=args.n,
     )
-    query.awaitTermination()
+    # Either query's failure ends the job.
+    spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from chirpline.functions import strict_json as J
 from chirpline.operators.graph import connected_components
 from chirpline.plans import message_reports
 from chirpline.schemas import ENVELOPE
-from chirpline.streaming.popular_hashtags import windowed_hashtag_counts
+from chirpline.streaming.popular_hashtags import read_envelope_stream, start_popular_hashtags
 
 START = datetime(2026, 3, 14, 18, 0, 30)
 
@@ -24,29 +25,31 @@ def envelope(number: int, published: float, received: float, tag: str) -> dict:
 
 
 @pytest.mark.parametrize("length,slide", [(5, 1), (1, 1), (1, 2)])
-def test_stream_counts_what_the_batch_report_counts(spark, tmp_path, length, slide):
+def test_stream_finds_what_the_batch_report_finds(spark, tmp_path, length, slide):
     folder = str(tmp_path / "message_envelopes.parquet")
-    names = ENVELOPE.fieldNames()
+    broken = envelope(6, 20, 21, "mended") | {"payload": bytearray(b"{bad")}
     files = [
-        [envelope(1, 0, 1, "early")],
+        [envelope(1, 0, 1, "early"), broken],
         # The late copy of a message comes before its first delivery, and one message arrives 190 s late.
         [envelope(2, 5, 1900, "again"), envelope(2, 5, 6, "again"), envelope(3, 2, 192, "slow"), envelope(4, 185, 186, "next")],
-        [envelope(5, 100_000, 100_001, "end")],
-        [envelope(6, 100_001, 100_002, "end")],
+        # What was broken at first stays out.
+        [envelope(6, 20, 22, "mended"), envelope(5, 100_000, 100_001, "end")],
+        # A day late, and broken.
+        [broken | {"message_id": 7}, envelope(8, 200_000, 200_001, "end")],
     ]
     for rows in files:
-        spark.createDataFrame([tuple(r[n] for n in names) for r in rows], ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
-    stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
-    name = f"counts_{length}_{slide}"
-    query = windowed_hashtag_counts(stream, length, slide).writeStream.format("memory").queryName(name).option(
-        "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
-    query.awaitTermination()
-    found = {r["hashtag"]: r["n"] for r in spark.table(name).where("hashtag <> 'end'").groupBy("hashtag").agg(F.sum("count").alias("n")).collect()}
+        spark.createDataFrame([tuple(r[n] for n in ENVELOPE.fieldNames()) for r in rows], ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
+    table = f"tags_{length}_{slide}_{tmp_path.name[-1]}"
+    stream = read_envelope_stream(spark, folder, max_files_per_trigger=1)
+    start_popular_hashtags(spark, stream, str(tmp_path / "checkpoint"), table, length_min=length, slide_min=slide,
+                           table_location=str(tmp_path / "table"), available_now=True).awaitTermination()
+    found = {tuple(r) for r in spark.table(table).where("hashtag <> 'end'").collect()}
     batch = message_reports.popular_hashtags(spark, str(tmp_path), length_min=length, slide_min=slide)
-    expected = {r["hashtag"]: r["n"] for r in batch.where("hashtag <> 'end'").groupBy("hashtag").agg(F.sum("count").alias("n")).collect()}
-    assert found == expected
+    assert found == {tuple(r) for r in batch.where("hashtag <> 'end'").collect()}
     if length == 5:
-        assert found == {"early": 5, "again": 5, "slow": 2, "next": 5}
+        assert Counter(hashtag for hashtag, _, _ in found) == {"early": 5, "again": 5, "slow": 2, "next": 5}
+    assert {(r["message_id"], r["reason"]) for r in spark.table(f"{table}_quarantine").collect()} == {(6, "malformed"), (7, "malformed")}
+    assert spark.table(f"{table}_messages").select("message_id").distinct().count() == 8
 
 
 @pytest.mark.parametrize("text,single", [
