@@ -90,43 +90,76 @@ def language_classifier(spark: SparkSession, data_dir: str, features: int = 1 <<
     return predicted.select("status_id", "predicted_lang")
 
 
-def group_by_words(fit: DataFrame, rows: DataFrame, k: int, features: int = 1 << 14, seed: int = 7) -> DataFrame:
-    """Put ``rows`` into ``k`` groups (column ``topic``) by the words of ``text``, with groups found on ``fit``.
+def _distinct_words(text: F.Column) -> F.Column:
+    """Distinct words in lower case; mentions, hashtags and links don't count, and null texts are empty."""
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"(@|#)\S+|https?://\S+", " ")
+    return F.array_distinct(F.array_remove(F.split(F.lower(plain), WORD_PATTERN), ""))
 
-    Words are hashed and weighted by how rare they are; mentions, hashtags and links
-    don't count.  Null texts are empty.  Groups are those of spherical k-means.
+
+def group_by_words(rows: DataFrame, k: int, features: int = 1 << 14, starts: int = 4) -> DataFrame:
+    """Put ``rows`` into ``k`` groups by the words of ``text``; adds the distinct ``words`` and the group as ``topic``.
+
+    Words are hashed and weighted by how rare they are.  Groups are those of spherical
+    k-means, from the random start that ends up closest to the texts.
     """
-    words = F.split(F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), r"(@|#)\S+|https?://\S+", " ")), WORD_PATTERN)
-    with_words = lambda df: df.withColumn("words", F.array_distinct(F.array_remove(words, "")))
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
+    # A text without words needs a direction too.
+    marked = F.when(F.size("words") == 0, F.array(F.lit(""))).otherwise(F.col("words"))
+    rows = rows.withColumn("words", _distinct_words(F.col("text"))).withColumn("marked", marked)
+    prepare = Pipeline(stages=[
+        HashingTF(inputCol="marked", outputCol="counts", numFeatures=features, binary=True),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=30),
-    ])
-    return pipeline.fit(with_words(fit)).transform(with_words(rows)).drop("counts", "weights", "features")
-
-
-def suggest_hashtags(statuses: DataFrame, groups: int = 100, k: int = 3) -> DataFrame:
-    """Suggest ``k`` hashtags for each held-out status: those used most with texts like its own.
-
-    ``statuses`` has ``status_id``, ``text`` and ``tags`` (distinct hashtags).  Where a
-    group has too few hashtags, the most used ones of all follow.
+    ]).fit(rows)
+    vectors = prepare.transform(rows).drop("marked", "counts", "weights")
+    # The starts read only the vectors, from a copy with a fixed order of rows, so that reruns agree.
+    fitted = keep_table(vectors.select("features"))
+    kmeans = KMeans(featuresCol="features", predictionCol="topic", k=k, maxIter=40, distanceMeasure="cosine")
+    models = [kmeans.copy({kmeans.seed: seed}).fit(fitted) for seed in range(starts)]
+    return min(models, key=lambda m: m.summary.trainingCost).transform(vectors).drop("features")
+
+
+def suggest_hashtags(statuses: DataFrame, k: int = 3, tags_per_word: int = 50, doubt: float = 10, habit: float = 3) -> DataFrame:
+    """Suggest ``k`` hashtags for each held-out status: those that are common and that its words speak for.
+
+    ``statuses`` has ``status_id``, ``text`` and ``tags`` (distinct hashtags).  A word speaks
+    for a hashtag by how much more often statuses with the word have it than all do; only
+    the hashtags that a word speaks for most are kept.  ``doubt`` is how many statuses without
+    anything typical a word has to outweigh, and ``habit`` how much a hashtag's general share
+    counts beside the words.
     """
-    grouped = keep_table(group_by_words(statuses.where("status_id % 10 <> 0"), statuses, groups))
-    uses = grouped.where("status_id % 10 <> 0").select("topic", F.explode("tags").alias("tag"))
-    counts = uses.groupBy("topic", "tag").agg(F.count("*").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("n"), "tag"))
-    ranked = F.transform(F.array_sort(F.collect_list(F.struct("rank", "tag"))), lambda x: x["tag"])
-    best = counts.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("topic").agg(ranked.alias("best"))
-    overall = [r["tag"] for r in counts.groupBy("tag").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tag").limit(k).collect()]
-    usual = F.array(*map(F.lit, overall)).cast("array<string>")
-    suggested = F.slice(F.array_distinct(F.concat(F.coalesce("best", F.array().cast("array<string>")), usual)), 1, k)
-    return grouped.where("status_id % 10 = 0").join(best, "topic", "left").select(
-        "status_id", suggested.alias("suggested"), F.col("tags").alias("actual")
+    worded = statuses.select("status_id", "tags", _distinct_words(F.col("text")).alias("words"))
+    fit, held_out = worded.where("status_id % 10 <> 0"), worded.where("status_id % 10 = 0")
+    total = fit.count()
+    used = keep_table(fit.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("uses")))
+    seen = fit.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    both = fit.select("tags", F.explode("words").alias("word")).select("word", F.explode("tags").alias("tag")).groupBy("word", "tag").agg(F.count("*").alias("n"))
+    weight = (F.col("n") - F.col("texts") * F.col("uses") / F.lit(total)) / (F.col("texts") + doubt)
+    rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("weight"), "tag"))
+    spoken_for = (
+        both.join(seen, "word").join(used, "tag").select("word", "tag", weight.alias("weight")).where("weight > 0")
+        .withColumn("rank", rank).where(F.col("rank") <= tags_per_word)
+        .groupBy("word").agg(F.collect_list(F.struct("tag", "weight")).alias("spoken_for"))
+    )
+    votes = held_out.select("status_id", F.explode("words").alias("word")).join(spoken_for, "word").select("status_id", F.inline("spoken_for"))
+    # Of the hashtags that no word speaks for, only the most used ones can be among the best.
+    usual = F.array(*[F.lit(r["tag"]) for r in used.orderBy(F.desc("uses"), "tag").limit(k).collect()]).cast("array<string>")
+    votes = votes.union(held_out.select("status_id", F.explode(usual), F.lit(0.0)))
+    score = F.round(F.col("votes") + habit * F.col("uses") / F.lit(total), 9)
+    scores = votes.groupBy("status_id", "tag").agg(F.sum("weight").alias("votes")).join(used, "tag").select("status_id", "tag", score.alias("score"))
+    place = F.row_number().over(Window.partitionBy("status_id").orderBy(F.desc("score"), "tag"))
+    ranked = F.transform(F.array_sort(F.collect_list(F.struct("place", "tag"))), lambda x: x["tag"])
+    best = scores.withColumn("place", place).where(F.col("place") <= k).groupBy("status_id").agg(ranked.alias("suggested"))
+    return held_out.join(best, "status_id", "left").select(
+        "status_id", F.coalesce("suggested", F.array().cast("array<string>")).alias("suggested"), F.col("tags").alias("actual")
     ).withColumn("hit", F.arrays_overlap("suggested", "actual"))
 
 
+def subject_topics(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Every status on a subject with its topic, found by the words of its text alone."""
+    statuses = distinct_statuses(read_table(spark, data_dir, "subject_statuses")).select("status_id", "text")
+    return group_by_words(statuses, k).select("status_id", "topic")
+
+
 def hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three suggested hashtags for each held-out status of the feed, its own hashtags, and whether one was hit."""
     use_utc(spark)
@@ -148,7 +181,7 @@ def tweet_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, terms:
     """
     use_utc(spark)
     tweets = kept_archive(spark, data_dir, keep=["source_file", "line_no"]).select("source_file", "line_no", F.col("content").alias("text"))
-    grouped = keep_table(group_by_words(tweets, tweets, k))
+    grouped = keep_table(group_by_words(tweets, k))
     counts = grouped.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.count("*").alias("n"))
     weighted = counts.withColumn("weight", F.col("n") * F.col("n") / F.sum("n").over(Window.partitionBy("word")))
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))

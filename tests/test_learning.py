@@ -1,19 +1,45 @@
-"""Learned hashtag suggestions do better than the most used hashtags."""
+"""Learned hashtag suggestions and topics, judged by the hashtags that statuses really have."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import os
+
+import pytest
+from pyspark.sql import Window, functions as F
 
 from chirpline.plans import learning
 
 
-def test_suggestions_beat_the_most_used_hashtags(spark, sf001):
-    found = learning.subject_hashtag_suggestion(spark, sf001).cache()
-    tags = spark.read.parquet(f"{sf001}/subject_statuses.parquet").dropDuplicates(["status_id"]).select("status_id", "hashtags")
+SCALES = ["sf0.001", "sf0.1"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_suggestions_hit_and_beat_the_most_used_hashtags(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    found = learning.subject_hashtag_suggestion(spark, folder).cache()
+    tags = spark.read.parquet(f"{folder}/subject_statuses.parquet").dropDuplicates(["status_id"]).select("status_id", "hashtags")
     usual = tags.where("status_id % 10 <> 0").select(F.explode(F.array_distinct("hashtags")).alias("tag")).groupBy("tag").count()
     most_used = F.array(*[F.lit(r["tag"]) for r in usual.where("tag IS NOT NULL").orderBy(F.desc("count")).limit(3).collect()])
     rates = found.join(tags, "status_id").agg(
         F.avg(F.col("hit").cast("int")).alias("ours"), F.avg(F.coalesce(F.arrays_overlap("hashtags", most_used), F.lit(False)).cast("int")).alias("usual")
     ).first()
-    assert rates["ours"] > 3 * rates["usual"]
+    assert rates["ours"] > 0.5 and rates["ours"] > 3 * rates["usual"]
     assert found.where(F.size(F.array_distinct("suggestions")) != 3).isEmpty()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_statuses_with_a_common_hashtag_share_a_topic(spark, data_root, scale):
+    """The share of equal topics among pairs with a hashtag in common, and among all pairs."""
+    folder = os.path.join(data_root, scale)
+    topics = learning.subject_topics(spark, folder).cache()
+    tags = spark.read.parquet(f"{folder}/subject_statuses.parquet").dropDuplicates(["status_id"]).select("status_id", F.explode(F.array_distinct("hashtags")).alias("tag"))
+
+    def equal_pairs(rows, *group):
+        n, all_of = F.col("n"), Window.partitionBy(*group)
+        counts = rows.groupBy(*group, "topic").agg(F.count("*").alias("n"))
+        return counts.select(*group, (F.sum(n * (n - 1)).over(all_of) / (F.sum(n).over(all_of) * (F.sum(n).over(all_of) - 1))).alias("share"), F.sum(n).over(all_of).alias("size")).distinct()
+
+    by_tag = equal_pairs(topics.join(tags, "status_id").where("tag IS NOT NULL"), "tag").where("size > 1")
+    assert by_tag.agg(F.sum(F.col("share") * F.col("size")) / F.sum("size")).first()[0] > 0.75
+    assert equal_pairs(topics.withColumn("all", F.lit(1)), "all").first()["share"] < 0.15
+    assert topics.count() == topics.select("status_id").distinct().count()
