@@ -74,13 +74,10 @@ def stamp_hashtag_counts(top: DataFrame) -> DataFrame:
 
 
 def format_hashtag_counts(top: DataFrame) -> DataFrame:
-    """Text lines ``hashtag,count,time``; time is the window's last millisecond, seconds precision, UTC."""
+    """``top`` with text lines ``hashtag,count,time``; time is the window's last millisecond, seconds precision, UTC."""
     last_ms = F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND")
     text_time = F.date_format(last_ms, "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    return top.select(
-        "window_start", "window_end",
-        F.concat_ws(",", F.col("hashtag"), F.col("count").cast("string"), text_time).alias("line"),
-    )
+    return top.withColumn("line", F.concat_ws(",", F.col("hashtag"), F.col("count").cast("string"), text_time))
 
 
 def window_label(prefix: str = "part") -> Column:

@@ -8,8 +8,10 @@ word is left out, and no vocabulary is collected to the Spark driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     HashingTF,
@@ -20,12 +22,15 @@ from pyspark.ml.feature import (
     RegexTokenizer,
     StringIndexer,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from chirpline.operators import archive as A
 from chirpline.operators import statuses as S
+from chirpline.operators.messages import is_spam
 from chirpline.plans.archive_reports import kept_archive
+from chirpline.plans.message_reports import decode_messages
 from chirpline.sources.tables import distinct_statuses, read_table, status_feed
 from chirpline.session import keep_table, use_utc
 
@@ -174,6 +179,42 @@ def subject_hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("status_id", F.col("suggested").alias("suggestions"), "hit")
 
 
+def spam_scores(messages: DataFrame, folds: int = 5, features: int = 1 << 16) -> DataFrame:
+    """How much each account (``usr``) of decoded ``messages`` posts like job bots: ``messages`` and ``spam_score``, 0 to 1.
+
+    Accounts with the bots' name prefix are the examples of spam.  Accounts are dealt into
+    folds, and each fold is scored by a model fitted on the others, so no account is scored
+    by a model that knows its messages or its name.  An account's score is the mean over its
+    messages; in fitting, all accounts weigh the same, however much they post.
+    """
+    count_of = lambda name, column: F.concat(F.lit(f"{name}="), F.least(F.size(F.coalesce(column, F.array())), F.lit(5)))
+    traits = F.concat(
+        _distinct_words(F.col("tweet")), F.transform("hashtags", lambda t: F.concat(F.lit("#"), F.lower(t))),
+        F.array(
+            count_of("hashtags", "hashtags"), count_of("mentions", "mentions"), F.concat(F.lit("place="), F.col("place_name").isNotNull().cast("string")),
+            F.concat(F.lit("located="), F.coalesce(F.col("geolocated").cast("string"), F.lit(""))), F.concat(F.lit("lang="), F.coalesce("lang", F.lit(""))),
+            F.concat(F.lit("link="), F.coalesce(F.contains("tweet", F.lit("http")), F.lit(False)).cast("string")),
+        ),
+    )
+    rows = messages.select("usr", traits.alias("traits"), F.pmod(F.xxhash64("usr"), F.lit(folds)).alias("fold"))
+    sizes = rows.groupBy("usr").agg((1 / F.count("*")).alias("weight"))
+    labelled = rows.join(sizes, "usr").withColumn("label", is_spam(F.col("usr")).cast("double"))
+    vectors = keep_table(HashingTF(inputCol="traits", outputCol="features", numFeatures=features, binary=True).transform(labelled).drop("traits"))
+    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, standardization=False)
+    scored = [
+        model.fit(vectors.where(F.col("fold") != fold)).transform(vectors.where(F.col("fold") == fold)).select("usr", vector_to_array("probability")[1].alias("p"))
+        for fold in range(folds) if not vectors.where(F.col("fold") != fold).isEmpty()
+    ]
+    # A single fold has no others to learn from.
+    scored = scored or [vectors.select("usr", F.lit(0.5).alias("p"))]
+    return reduce(DataFrame.union, scored).groupBy("usr").agg(F.count("*").alias("messages"), F.avg("p").alias("spam_score"))
+
+
+def spam_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account of the message topic with its number of messages and how much it posts like a job bot."""
+    return spam_scores(decode_messages(spark, data_dir))
+
+
 def tweet_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, terms: int = 8) -> DataFrame:
     """Every kept archive tweet's topic, by its words, and the words most typical of the topic.
 

@@ -100,7 +100,7 @@ def popular_hashtag_lines(spark: SparkSession, data_dir: str, length_min: float
                           n: int = 10, delay_seconds: int = 0) -> DataFrame:
     """The per-window text lines the file sink writes: window bounds and ``hashtag,count,time``."""
     counts = hashtag_window_counts(spark, data_dir, length_min, slide_min, delay_seconds)
-    return W.format_hashtag_counts(W.top_n_per_window(counts, n))
+    return W.format_hashtag_counts(W.top_n_per_window(counts, n)).select("window_start", "window_end", "line")
 
 
 def _decoded_windows(spark: SparkSession, data_dir: str, delay_seconds: int = 0) -> DataFrame:

@@ -140,13 +140,18 @@ def table_writer(table: str, n: int):
 
 
 def files_writer(output_dir: str, n: int, prefix: str = "part"):
-    """foreachBatch callback: one folder of ``hashtag,count,time`` lines per closed window."""
+    """foreachBatch callback: one folder per closed window with one file of ``hashtag,count,time`` lines.
+
+    Lines stand by count, highest first, then by hashtag.  A batch that runs again replaces
+    the files of its windows.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = W.format_hashtag_counts(W.top_n_per_window(batch, n))
-        labelled = lines.select(W.window_label(prefix).alias("window"), "line")
+        lines = W.format_hashtag_counts(W.top_n_per_window(batch, n)).withColumn("window", W.window_label(prefix))
+        # Spark writes rows in this order, as it begins with the folders.
+        ordered = lines.repartition("window").sortWithinPartitions("window", F.desc("count"), "hashtag")
         (
-            labelled.repartition("window")
+            ordered.select("window", "line")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("window")
@@ -156,6 +161,19 @@ def files_writer(output_dir: str, n: int, prefix: str = "part"):
     return write
 
 
+def read_window_files(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines of the files that :func:`files_writer` wrote: ``folder``, ``line_no`` from 1, ``line`` and ``count``.
+
+    A hashtag may hold line breaks, so a line ends where its count and time do.
+    """
+    files = spark.read.text(output_dir, wholetext=True, recursiveFileLookup=True)
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    lines = F.regexp_extract_all("value", F.lit(r"(?s)(.*?,[0-9]+,\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)\n"), 1)
+    return files.select(folder.alias("folder"), F.posexplode(lines).alias("at", "line")).select(
+        "folder", (F.col("at") + 1).cast("bigint").alias("line_no"), "line", F.element_at(F.split("line", ","), -2).cast("bigint").alias("count")
+    )
+
+
 def start_popular_hashtags(
     spark: SparkSession,
     envelopes: DataFrame,
