@@ -48,12 +48,29 @@ def on_time(received_col: str = "received_at", delay_seconds: int = 0) -> Column
 
 def count_in_windows(occurrences: DataFrame, length_min: float, slide_min: float | None = None,
                      delay_seconds: int = 0, key: str = "hashtag") -> DataFrame:
-    """Occurrences per window and key, counting only on-time messages."""
-    windowed = assign_windows(occurrences, "publish_time", length_min, slide_min)
+    """Occurrences per window and key, counting only on-time messages.
+
+    Where windows overlap, occurrences are counted once per slide, together with how many of
+    its windows they missed, and these few counts are added up into the windows.
+    """
+    length, slide = int(round(length_min * 60)), int(round((slide_min or length_min) * 60))
+    if slide >= length or length % slide:
+        windowed = assign_windows(occurrences, "publish_time", length_min, slide_min)
+        return windowed.where(on_time(delay_seconds=delay_seconds)).groupBy("window_start", "window_end", key).agg(F.count(F.lit(1)).alias("count"))
+    seconds = lambda n: F.make_dt_interval(secs=F.lit(slide) * n)
+    pane_end = F.col("pane.end")
+    late = F.unix_micros("received_at") - F.unix_micros(pane_end) - F.lit(int(delay_seconds) * 1_000_000)
+    # A slide lies in length / slide windows; the first one ends with the slide itself.
+    missed = F.greatest(F.lit(0), F.ceil(late / F.lit(slide * 1_000_000))).alias("missed")
+    panes = (
+        occurrences.select(key, "received_at", F.window("publish_time", f"{slide} seconds").alias("pane")).select(key, "pane", missed)
+        .where(F.col("missed") < length // slide).groupBy("pane", "missed", key).agg(F.count(F.lit(1)).alias("n"))
+    )
+    ends = panes.select(key, "n", "pane", F.explode(F.sequence("missed", F.lit(length // slide - 1).cast("long"))).alias("later"))
+    end = pane_end + seconds(F.col("later"))
     return (
-        windowed.where(on_time(delay_seconds=delay_seconds))
-        .groupBy("window_start", "window_end", key)
-        .agg(F.count(F.lit(1)).alias("count"))
+        ends.select(key, "n", end.alias("window_end")).groupBy("window_end", key).agg(F.sum("n").alias("count"))
+        .select((F.col("window_end") - F.expr(f"INTERVAL {length} SECONDS")).alias("window_start"), "window_end", key, "count")
     )
 
 

@@ -22,6 +22,10 @@ LOADED_TABLE = "tweets_loaded"
 QUARANTINE_TABLE = "tweets_quarantine"
 LEDGER_TABLE = "tweet_file_ledger"  # lines loaded and quarantined, per file
 LOADS_TABLE = "finished_loads"
+LOAD = "load_id string, origin string, loaded_on date, tables array<string>"
+USER_COUNTS = "user_daily_counts"
+USER_COUNT_CHANGES = "user_count_changes"
+COUNTED_LOADS = "counted_loads"
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
@@ -116,7 +120,8 @@ def append_load(spark: SparkSession, database: str, parts: dict[str, DataFrame],
     """
     ensure_database(spark, database)
     load_id = uuid.uuid4().hex
-    _create_by_load(spark, f"{database}.{LOADS_TABLE}", "load_id string, origin string")
+    today = spark.range(1).select(F.current_date()).first()[0]
+    _create_by_load(spark, f"{database}.{LOADS_TABLE}", LOAD)
     for name, rows in parts.items():
         partition = (partition_by or {}).get(name, "loaded_on")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
@@ -126,8 +131,8 @@ def append_load(spark: SparkSession, database: str, parts: dict[str, DataFrame],
             f"FROM {_stored(database, name)} WHERE load_id IN (SELECT load_id FROM {database}.{LOADS_TABLE})"
         )
     for name, rows in parts.items():
-        append_by_name(rows.withColumns({"load_id": F.lit(load_id), "loaded_on": F.current_date()}), _stored(database, name))
-    entry = spark.createDataFrame([(load_id, origin)], "load_id string, origin string")
+        append_by_name(rows.withColumns({"load_id": F.lit(load_id), "loaded_on": F.lit(today)}), _stored(database, name))
+    entry = spark.createDataFrame([(load_id, origin, today, list(parts))], LOAD)
     append_by_name(entry.coalesce(1), f"{database}.{LOADS_TABLE}")
     return load_id
 
@@ -202,6 +207,34 @@ def load_new_files(spark: SparkSession, lines: DataFrame, database: str = DEFAUL
     return spark.table(f"{database}.{LEDGER_TABLE}")
 
 
+def update_user_counts(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Bring the tweets per user and day up to date with the tweet table, and return them.
+
+    Only loads that no earlier update has counted are read.  What they add goes to a table
+    of changes, together with the ids of these loads, as one load; the counts are a view that
+    adds the changes up.  So an update shows whole or not at all, and one that failed midway
+    is simply run again.  Updates must not run at the same time.  Tweets without a user or
+    time don't count.
+    """
+    use_utc(spark)
+    loads = spark.table(f"{database}.{LOADS_TABLE}").where(F.array_contains("tables", LOADED_TABLE))
+    if spark.catalog.tableExists(f"{database}.{COUNTED_LOADS}"):
+        loads = loads.join(spark.table(f"{database}.{COUNTED_LOADS}"), F.col("load_id") == F.col("counted_load"), "left_anti")
+    new = loads.select("load_id", "loaded_on").collect()
+    if new:
+        of_new = F.col("loaded_on").isin({r["loaded_on"] for r in new}) & F.col("load_id").isin([r["load_id"] for r in new])
+        tweets = spark.table(_stored(database, LOADED_TABLE)).where(of_new & F.col("usr").isNotNull() & F.col("tstamp").isNotNull())
+        append_load(spark, database, {
+            USER_COUNT_CHANGES: tweets.groupBy("usr", F.to_date("tstamp").alias("day")).agg(F.count("*").alias("tweets")),
+            COUNTED_LOADS: spark.createDataFrame([(r["load_id"],) for r in new], "counted_load string"),
+        })
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {database}.{USER_COUNTS} AS "
+            f"SELECT usr, day, sum(tweets) AS tweets FROM {database}.{USER_COUNT_CHANGES} GROUP BY usr, day"
+        )
+    return spark.table(f"{database}.{USER_COUNTS}")
+
+
 def loaded_rows(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The typed tweet table's rows of ``data_dir``, loaded first unless a load of the same files exists.
 

@@ -1,34 +1,27 @@
 """Streaming job: the message topic into the typed tweet table, beside the archive.
 
-Every micro-batch is one load (:func:`chirpline.plans.tables.append_load`): tweets, set-aside
-messages and the ids of both appear together or not at all.  A batch that runs again after a
-failure finds its load in the list of finished ones and adds nothing.
-
-A message may be delivered again at any time.  The ids of all messages are kept in a table
-partitioned by the hour of publishing, which is the same for every delivery, so a batch reads
-only the hours of its own messages.
+Messages that cannot be decoded go to a quarantine with their reason.  However often a message
+is delivered, its first delivery decides and it is taken in once
+(:mod:`chirpline.streaming.batch_loads`); every delivery has the same time of publishing.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chirpline.functions.javanum import table_time
 from chirpline.operators import messages as M
-from chirpline.plans.tables import DEFAULT_DATABASE, LOADED_TABLE, append_load, load_of, see_new_loads
-from chirpline.session import get_session, use_utc
+from chirpline.plans.tables import DEFAULT_DATABASE, LOADED_TABLE
+from chirpline.session import get_session
+from chirpline.streaming.batch_loads import start_loading, unseen
 
 MESSAGE_QUARANTINE = "message_quarantine"
 SEEN_TABLE = "seen_messages"
 
 
-def _hour() -> Column:
-    return F.date_format("publish_time", "yyyy-MM-dd-HH").alias("published_hour")
-
-
 def as_tweets(decoded: DataFrame) -> DataFrame:
     """Decoded messages with the columns of the tweet table; what a message cannot tell is null."""
     return decoded.select(
@@ -40,49 +33,21 @@ def as_tweets(decoded: DataFrame) -> DataFrame:
     )
 
 
-def unseen(envelopes: DataFrame, database: str) -> DataFrame:
-    """The first delivery of each message that no finished load holds."""
-    spark = envelopes.sparkSession
-    first = M.first_deliveries(envelopes).select("*", _hour())
-    if not spark.catalog.tableExists(f"{database}.{SEEN_TABLE}"):
-        return first
-    hours = [r[0] for r in envelopes.select(_hour()).distinct().collect()]
-    seen = spark.table(f"{database}.{SEEN_TABLE}").where(F.col("published_hour").isin(hours))
-    return first.join(seen, ["published_hour", "message_id"], "left_anti")
-
-
-def tweets_writer(reader: SparkSession, database: str):
-    """foreachBatch callback: decode the batch's new messages once and append them as one load.
-
-    Queries of ``reader`` see the load when it is finished.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        use_utc(spark)
-        # The id of a streaming query stays with its checkpoint, also after a restart.
-        origin = f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')} batch {batch_id}"
-        if load_of(spark, origin, database):
-            return
-        messages = M.decode(unseen(batch, database), keep=["published_hour"]).persist()
-        try:
-            append_load(spark, database, {
-                LOADED_TABLE: as_tweets(M.decoded(messages)),
-                MESSAGE_QUARANTINE: M.quarantined(messages),
-                SEEN_TABLE: messages.select("message_id", "published_hour"),
-            }, origin, {SEEN_TABLE: "published_hour"})
-        finally:
-            messages.unpersist()
-        see_new_loads(reader, database, [LOADED_TABLE, MESSAGE_QUARANTINE, SEEN_TABLE])
-
-    return write
-
-
 def start_topic_to_tweets(spark: SparkSession, envelopes: DataFrame, checkpoint: str, database: str = DEFAULT_DATABASE,
                           every: str | None = "5 minutes") -> StreamingQuery:
     """Start the job; without ``every`` it takes what the topic holds now and ends."""
-    writer = envelopes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(tweets_writer(spark, database))
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+    def decode_new(batch: DataFrame) -> DataFrame:
+        return M.decode(unseen(M.first_deliveries(batch), "message_id", "publish_time", database, SEEN_TABLE), keep=["hour"])
+
+    def tables(messages: DataFrame) -> dict[str, DataFrame]:
+        return {
+            LOADED_TABLE: as_tweets(M.decoded(messages)),
+            MESSAGE_QUARANTINE: M.quarantined(messages),
+            SEEN_TABLE: messages.select("message_id", "hour"),
+        }
+
+    return start_loading(envelopes, checkpoint, database, decode_new, tables, SEEN_TABLE, every)
 
 
 def main(argv: list[str] | None = None) -> None:
