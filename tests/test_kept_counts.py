@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from chirpline.operators.areas import statuses_in_areas
+from chirpline.operators.statuses import EUROPE
 from chirpline.plans import activity, tables
+from chirpline.schemas import STATUS
 from chirpline.sources.tables import areas, distinct_statuses, status_feed
 from chirpline.streaming.area_counts import area_counts, start_area_counts
 from chirpline.streaming.ingest import read_status_stream
+from chirpline.streaming.publish_audit import start_publish_audit
 
 
 def lines(spark, file: str, users: str):
@@ -71,3 +74,23 @@ def test_ranges_of_days_are_answered_from_summaries(spark):
             assert sum(f <= r["favourites_median"] for f in rated) >= 0.48 * len(rated)
         else:
             assert r["favourites_median"] is None
+
+
+def test_the_audit_finds_statuses_without_a_timely_message(spark, tmp_path):
+    """Made-up statuses, one a minute: some are published late, twice or never, and one lies outside of the box."""
+    start = datetime(2026, 3, 14, 18)
+    at = lambda minute: start + timedelta(minutes=minute)
+    point = lambda lon: {"type": "Point", "coordinates": [lon, 50.0]}
+    status = lambda i, lon=5.0: (i, at(i), {"screen_name": f"u{i}", "followers_count": 1}, point(lon))
+    published = [(1, at(1)), (2, at(2 + 15)), (3, at(3 + 16)), (4, at(4)), (4, at(5))]
+    fields = "status_id bigint, created_at timestamp, user struct<screen_name string, followers_count bigint>, coordinates struct<type string, coordinates array<double>>"
+    ends = [([status(i) for i in range(1, 7)] + [status(5), status(7, lon=170.0)], published), ([status(2000, lon=170.0)], [(2000, at(2000))])]
+    for statuses, messages in ends:
+        landed = spark.createDataFrame(statuses, fields)
+        landed.select(*[f.name if f.name in landed.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in STATUS]).write.mode("append").parquet(str(tmp_path / "landed"))
+        spark.createDataFrame(messages, "status_id bigint, publish_time timestamp").write.mode("append").parquet(str(tmp_path / "topic"))
+    database = f"audit_{uuid.uuid4().hex[:8]}"
+    topic = spark.readStream.schema("status_id bigint, publish_time timestamp").parquet(str(tmp_path / "topic"))
+    for _ in range(2):
+        start_publish_audit(spark, read_status_stream(spark, str(tmp_path / "landed")), topic, str(tmp_path / "checkpoint"), database, EUROPE, every=None).awaitTermination()
+    assert sorted(tuple(r) for r in spark.table(f"{database}.unpublished_statuses").collect()) == [(i, at(i), f"u{i}") for i in (3, 5, 6)]
