@@ -13,11 +13,12 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
@@ -34,22 +35,27 @@ EFFORT = 2000
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
-#: Ids of words seen by this worker, as little-endian 32-bit numbers.
+#: Ids of words seen by this worker, as little-endian 32-bit numbers, and the most words kept (about 80 MB).
 _IDS: dict[bytes, bytes] = {}
+MOST_WORDS = 400_000
 
 
-def token_ids(texts: list[str], path: str) -> Iterator[bytes]:
+def token_ids(texts: Iterable[str], path: str) -> Iterator[bytes]:
     """Ids of each text as little-endian unsigned 32-bit numbers, for tokenizers that drop white space and case."""
     tokenizer = _tokenizer(path)
+    special = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
     for text in texts:
+        lower = text.lower()
+        if any(name in lower for name in special):
+            # The names of special tokens count as such, but only in their exact case.
+            yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            continue
         found = words_of(text)
         new = {w for w in found if w not in _IDS}
-        if len(_IDS) + 2 * len(new) > 1_000_000:
+        if len(_IDS) + 2 * len(new) > MOST_WORDS:
             _IDS.clear()
             new = set(found)
         # A mark after a letter is a token of its own, so "word," needs no more than "word" and ",".
@@ -64,15 +70,18 @@ def token_ids(texts: list[str], path: str) -> Iterator[bytes]:
 
 
 def _pieces(path: str, sequence: int, end_id: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], token_ids(batch["text"].tolist(), path)):
+            # One text at a time leaves Arrow's memory.
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(texts, path)):
                 ids += end_id.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * sequence)):
                     part = ids[at:at + 4 * sequence]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.int64()] * 3))], ["doc_id", "piece", "start", "length", "ids_crc32"])
     return run
 
 
@@ -164,7 +173,7 @@ def _pack_group(sequence: int):
 def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Pack whole texts into sequences of at most ``sequence`` tokens.
 
-    ``docs`` has ``doc_id`` and ``text``; ``tokenizer`` is the file of a tokenizer that drops
+    ``docs`` has ``doc_id``, a long, and ``text``; ``tokenizer`` is the file of a tokenizer that drops
     white space and case and separates letters from marks.  Every text, also an empty or null one, ends with ``end_id``.  The result
     has a row per piece: where it lies in its document (``start``, ``length``), the CRC-32
     of its ids, and its place in a sequence (``sequence_id``, ``offset``).  Repeated rows are
@@ -172,7 +181,7 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = keep_table(docs.mapInPandas(_pieces(tokenizer, sequence, end_id), schema))
+    pieces = keep_table(docs.mapInArrow(_pieces(tokenizer, sequence, end_id), schema))
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = -(-total // (sequence * GROUP_SEQUENCES)) or 1
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))

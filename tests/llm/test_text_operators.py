@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chirpline.llm import language_model
 from chirpline.llm.fingerprints import likeness, with_fingerprint, with_next_row
@@ -16,7 +19,7 @@ from chirpline.llm.jaccard_join import similar_groups
 from chirpline.llm.language_model import score_texts
 from chirpline.llm.line_rules import with_line_rules
 from chirpline.llm.mixing import mix
-from chirpline.llm.packing import bin_completion, pack
+from chirpline.llm.packing import bin_completion, pack, token_ids
 from chirpline.llm.preferences import preference_pairs
 from corpus_pipeline import keep_one_of_each_group
 
@@ -169,3 +172,14 @@ def test_preferences_share_one_prompt(spark):
     (start, end), = one["chosen_mask"]
     assert one["chosen"][start:end] == "Yes<|end|>\n" and len(one["rejected_mask"]) == 1
     assert found[2]["prompt"] == "" and found[2]["rejected"] == ""
+
+
+def test_token_ids_are_the_tokenizers(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["", " \t", "Hello, world. it's 42", "end<|endoftext|> here", "no <|ENDOFTEXT|> <| end", "a  b\u00a0c\u3000d É e\u0301", "x.y,z..", "日本語 🙂🙂"]
+    texts += [" ".join(prose(i, 50)) for i in range(5)]
+    tokenizer = Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in token_ids(texts, path)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    packed = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    expected = {i: np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for i, t in enumerate(texts)}
+    assert {r["doc_id"]: (r["length"], r["ids_crc32"]) for r in packed} == {i: (len(ids) // 4, zlib.crc32(ids)) for i, ids in expected.items()}
