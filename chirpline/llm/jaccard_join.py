@@ -8,11 +8,12 @@ pairs that can still reach the threshold:
 2. N-grams get a common order, frequent ones last.  A pair above the threshold shares an
    n-gram among the first few of both rows (n minus the overlap it needs, plus one), so
    only this block of columns is shuffled, and only columns with two rows or more stay.
-3. Each row is first multiplied with a leading row of its columns, for two rounds.  That
-   joins most large groups of near copies at a linear cost.
+3. Each row is first multiplied with a few leading rows of its columns, for some rounds.
+   That joins most large groups of near copies at a linear cost.
 4. What is left are pairs of rows in different groups.  Their overlaps within the block
-   are added up, pairs that cannot reach the threshold any more are discarded, and the
-   product is completed for the others.
+   are added up, and pairs that cannot reach the threshold any more are discarded.  The
+   product is completed for each row's best pair first, and for the others only if their
+   rows are in different groups even then.
 
 No pair above the threshold is lost: which n-grams count as frequent and what the rounds
 find affects speed only.  Pairs within a group that is already joined are not listed.
@@ -33,7 +34,8 @@ from chirpline.session import keep_table
 
 #: N-grams that are put last in the common order; their list is sent to every task.
 FREQUENT = 100_000
-ROUNDS = 2
+#: Leading rows of a column in each round.
+LEADERS = (4, 8)
 #: Ids of this many documents at most are sent to every task; more are joined by a shuffle.
 MOST_BROADCAST = 2_000_000
 _CHUNK = 2_000_000
@@ -47,24 +49,24 @@ def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 def _signatures(size: int):
     """Per document its set's size and hash, and for each chunk of documents the n-grams that stand out."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, held = [], 0
+        seen, held = {}, 0
 
         def frequent() -> pd.DataFrame:
-            ngram, count = np.unique(np.concatenate(seen), return_counts=True)
-            often = count >= max(4, len(seen) // 1000)
+            ngram, count = np.unique(np.concatenate(list(seen.values())), return_counts=True)
+            often = count > 1
             return pd.DataFrame({"doc_id": None, "n": count[often], "id": ngram[often].view(np.int64), "is_doc": False})
 
         for batch in batches:
             sets = [shingle_set(t, size) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n": [len(s) for s in sets],
-                "id": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64), "is_doc": True,
-            })
-            seen += sets
-            held += sum(map(len, sets))
+            ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "id": ids, "is_doc": True})
+            for key, row in zip(ids, sets):
+                if key not in seen:
+                    seen[key] = row
+                    held += len(row)
             if held > _CHUNK:
                 yield frequent()
-                seen, held = [], 0
+                seen, held = {}, 0
         if held:
             yield frequent()
     return run
@@ -152,11 +154,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         a, b = rows.toDF("a", "row_a"), rows.toDF("b", "row_b")
         return keep_table(pairs.join(a, "a").join(b, "b").mapInPandas(_reach(percent), "a long, b long"))
 
+    def in_mixed_columns(groups: DataFrame) -> DataFrame:
+        """The block's columns with rows of different groups; ``least`` is the first group."""
+        here = block.join(groups, "node")
+        mixed = here.groupBy("ngram").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+        return here.join(mixed.drop("most"), "ngram")
+
     all_nodes = keep_table(block.select("node").distinct())
     links, groups = None, all_nodes.withColumn("label", F.col("node"))
-    for turn in range(ROUNDS):
-        here = block.join(groups, "node")
-        lead = here.groupBy("ngram").agg(F.min_by(F.struct("node", "n", "label"), F.xxhash64("node", F.lit(turn))).alias("lead"))
+
+    def add_links(pairs: DataFrame) -> None:
+        nonlocal links, groups
+        new = linked(pairs)
+        links = new if links is None else links.union(new)
+        groups = keep_table(connected_components(all_nodes, links))
+
+    for turn, leaders in enumerate(LEADERS):
+        here = in_mixed_columns(groups)
+        drawn = F.xxhash64("node", F.lit(turn))
+        lead = here.groupBy("ngram", F.pmod(drawn, F.lit(leaders))).agg(F.min_by(F.struct("node", "n", "label"), drawn).alias("lead"))
         pairs = (
             here.join(lead, "ngram").where("label <> lead.label")
             .select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("lead.node").alias("b"), F.col("lead.n").alias("n_b"))
@@ -164,13 +180,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         )
         # Only rows that share half of their block are likely to link; the last step misses none.
         likely = pairs.where(F.col("count") * 2 * 100 >= F.col("n_a") * (100 - percent))
-        new = linked(likely.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-        links = new if links is None else links.union(new)
-        groups = keep_table(connected_components(all_nodes, links))
+        add_links(likely.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
 
-    here = block.join(groups, "node")
-    mixed = here.groupBy("ngram").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    here = here.join(mixed, "ngram")
+    here = in_mixed_columns(groups)
     # Of two rows in different groups, one at least is outside the column's first group.
     a = here.where("label <> least").select("ngram", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"), "least")
     b = here.select("ngram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
@@ -182,8 +194,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     # Beyond the block, the overlap grows by what the larger row has left at most.
     most = F.col("overlap") + F.ceil(F.col("larger") * percent / 100) - 1
-    links = links.union(linked(sums.where(most * (100 + percent) >= F.col("both") * percent)))
-    groups = connected_components(all_nodes, links)
+    possible = keep_table(sums.where(most * (100 + percent) >= F.col("both") * percent).select("a", "b", "overlap"))
+    either = possible.union(possible.select("b", "a", "overlap"))
+    best = either.groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
+    best = keep_table(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    add_links(best)
+    apart = possible.join(best, ["a", "b"], "left_anti").join(groups.toDF("a", "label_a"), "a").join(groups.toDF("b", "label_b"), "b").where("label_a <> label_b")
+    add_links(apart)
 
     smallest = nodes.join(groups, "node").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     component = nodes.join(groups.join(smallest, "label"), "node", "left").select(
