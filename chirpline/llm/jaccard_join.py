@@ -11,9 +11,8 @@ pairs that can still reach the threshold:
 3. Each row is first multiplied with a few leading rows of its columns, for some rounds.
    That joins most large groups of near copies at a linear cost.
 4. What is left are pairs of rows in different groups.  Their overlaps within the block
-   are added up, and pairs that cannot reach the threshold any more are discarded.  The
-   product is completed for each row's best pair first, and for the others only if their
-   rows are in different groups even then.
+   are added up, pairs that cannot reach the threshold any more are discarded, and the
+   product is completed for the others.
 
 No pair above the threshold is lost: which n-grams count as frequent and what the rounds
 find affects speed only.  Pairs within a group that is already joined are not listed.
@@ -34,8 +33,8 @@ from chirpline.session import keep_table
 
 #: N-grams that are put last in the common order; their list is sent to every task.
 FREQUENT = 100_000
-#: Leading rows of a column in each round.
-LEADERS = (4, 8)
+#: Leading rows of a column in each round.  In large groups of which few pairs link, a row needs many tries.
+LEADERS = (4, 32)
 #: Ids of this many documents at most are sent to every task; more are joined by a shuffle.
 MOST_BROADCAST = 2_000_000
 _CHUNK = 2_000_000
@@ -180,7 +179,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         )
         # Only rows that share half of their block are likely to link; the last step misses none.
         likely = pairs.where(F.col("count") * 2 * 100 >= F.col("n_a") * (100 - percent))
-        add_links(likely.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+        if not turn:  # most rows link with their best leader, and the next round tries the others
+            likely = likely.groupBy("a").agg(F.max_by("b", F.struct("count", F.xxhash64("a", "b"))).alias("b"))
+        add_links(likely)
 
     here = in_mixed_columns(groups)
     # Of two rows in different groups, one at least is outside the column's first group.
@@ -194,13 +195,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     # Beyond the block, the overlap grows by what the larger row has left at most.
     most = F.col("overlap") + F.ceil(F.col("larger") * percent / 100) - 1
-    possible = keep_table(sums.where(most * (100 + percent) >= F.col("both") * percent).select("a", "b", "overlap"))
-    either = possible.union(possible.select("b", "a", "overlap"))
-    best = either.groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
-    best = keep_table(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    add_links(best)
-    apart = possible.join(best, ["a", "b"], "left_anti").join(groups.toDF("a", "label_a"), "a").join(groups.toDF("b", "label_b"), "b").where("label_a <> label_b")
-    add_links(apart)
+    add_links(sums.where(most * (100 + percent) >= F.col("both") * percent))
 
     smallest = nodes.join(groups, "node").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     component = nodes.join(groups.join(smallest, "label"), "node", "left").select(
