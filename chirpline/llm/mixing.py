@@ -5,7 +5,7 @@ threshold place.  Word counts are summed by source and range of places, the rang
 which the source's budget runs out is found from the running total, and only that range
 is divided further, so no documents are sorted and each pass shuffles one small
 histogram.  What a threshold leaves of the budget, because the next document is too
-large for it, goes to smaller documents in the same way.
+large for it, goes to smaller documents in the same way, until no document fits any more.
 
 A source whose target exceeds its size is repeated: whole copies of everything first,
 the rest by threshold.  All steps are built-in expressions.
@@ -22,7 +22,6 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 LEVEL_BITS = 12
 LEVELS = 3
-PASSES = 3
 
 
 def source_targets(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -79,7 +78,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     ``docs`` has ``doc_id``, ``source`` and ``size`` in words, and may have more columns.
     ``source_size`` and ``target`` of its source are added as well; columns of these names are
     replaced.  Rows with equal ids share their place, so they are taken together.  Null
-    sources are one source, and a null size is 0.
+    sources are one source, and a null size is 0.  No source exceeds its target, and none
+    has a document left, not taken beyond its whole copies, that would still fit.
     """
     size = F.coalesce("size", F.lit(0)).cast("long").alias("size")
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - LEVEL_BITS * LEVELS).alias("place")
@@ -89,22 +89,26 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     targets = keep_table(targets.withColumn("whole", whole).withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")))
     same_source = F.col("a.source").eqNullSafe(F.col("b.source"))
     open_, budgets, found = sizes, targets, targets
-    for step in range(PASSES):
+    taken, passes = F.lit(False), 0
+    while not passes or not open_.isEmpty():
         cut = keep_table(_thresholds(open_, budgets))
-        found = found.alias("a").join(cut.alias("b"), same_source, "left").select(
-            "a.*", F.col("b.threshold").alias(f"below_{step}"), F.col("b.left").alias(f"left_{step}")
-        )
-        # What is left goes to documents beyond the threshold, each at most a quarter of it.
-        open_ = open_.alias("a").join(cut.alias("b"), same_source).where(
-            (F.col("place") >= F.col("threshold")) & (F.col("size") * 4 <= F.col("left"))
-        ).select("a.*")
+        found = keep_table(found.alias("a").join(cut.alias("b"), same_source, "left").select(
+            "a.*", F.col("b.threshold").alias(f"below_{passes}"), F.col("b.left").alias(f"left_{passes}")
+        ))
+        within = F.col("place") < F.col(f"below_{passes}")
+        if passes:
+            before = passes - 1
+            within = within & (F.col("place") > F.col(f"below_{before}")) & (F.col("size") <= F.col(f"left_{before}"))
+        taken = taken | F.coalesce(within, F.lit(False))
+        # Documents at the threshold itself are too large for what is left; smaller ones beyond it may fit.
+        open_ = keep_table(open_.alias("a").join(cut.alias("b"), same_source).where(
+            (F.col("place") > F.col("threshold")) & (F.col("size") > 0) & (F.col("size") <= F.col("left"))
+        ).select("a.*"))
         budgets = cut.withColumnRenamed("left", "budget")
-    taken = F.col("place") < F.col("below_0")
-    for step in range(1, PASSES):
-        taken = taken | ((F.col("place") < F.col(f"below_{step}")) & (F.col("size") * 4 <= F.col(f"left_{step - 1}")))
+        passes += 1
     added = ["source_size", "target", "copies"]
     rows = set_aside(docs.drop(*added), F.col("source"), size, place)
-    copies = (F.col("whole") + F.coalesce(taken, F.lit(False)).cast("int")).cast("int").alias("copies")
+    copies = (F.col("whole") + taken.cast("int")).cast("int").alias("copies")
     return rows.alias("a").join(found.alias("b"), same_source).select("row.*", "source_size", "target", copies)
 
 

@@ -105,6 +105,17 @@ def test_mix_comes_near_targets(spark):
     assert found.count() == 2000 and mix(spark.createDataFrame([], "doc_id long, source string, size long")).count() == 0
 
 
+def test_mix_leaves_no_document_that_fits(spark):
+    rng = random.Random(8)
+    rows = [(i // 2 if i < 40 else i, rng.choice(["a", "b", "c", None]), int(rng.paretovariate(0.7) * 20)) for i in range(300)]
+    found = mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
+    found["source"] = found["source"].fillna("none")
+    for _, docs in found.groupby("source"):
+        left = docs["target"].iloc[0] - (docs["size"] * docs["copies"]).sum()
+        spare = docs[docs["copies"] == docs["copies"].min()].groupby("doc_id")["size"].sum()
+        assert left >= 0 and (docs["copies"].nunique() == 1 or spare.min() > left)
+
+
 def test_bins_are_full_and_few():
     rng = random.Random(6)
     lengths = [rng.randrange(1, 60) for _ in range(400)]
