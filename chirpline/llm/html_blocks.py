@@ -5,7 +5,9 @@ above it and its own words.  A bidirectional LSTM reads the sequence, so a block
 by everything before and after it, and blocks of the article are joined in page order.
 
 The network is trained on the pages themselves.  Where a page marks its article with
-<article> or <main>, blocks inside it are text and others are not.  Copies of these pages
+<article> or <main>, blocks inside it are text and others are not, apart from containers in
+it that are named as adverts, comments and the like.  If no page marks its article, such
+names and tags like <nav> tell the blocks apart on all pages.  Copies of these pages
 in other layouts (containers named by class only, with side columns, notices, forms,
 adverts and reader comments added) teach it to do without those tags.
 """
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
@@ -37,6 +39,8 @@ STEPS = 500
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "svg", "select", "textarea", "object", "canvas"}
+# Tags that can stand in a head; any other one ends it, since pages may leave out </head> and <body>.
+HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
 # Words by which pages name what surrounds an article, and the article itself.
 OUTER_TAGS = {"nav", "header", "footer", "aside", "form"}
 CONTENT_NAMES = ["post content", "entry content", "story body", "article text", "main content", "page text", "blog entry"]
@@ -45,6 +49,8 @@ OTHER_NAMES = [
     "cookie notice", "banner consent", "alert notice", "ad", "advert sponsored", "promo", "newsletter signup form", "login form", "search form",
     "comments", "comment list reply", "share social", "popup modal",
 ]
+# Single words of these names that no part of an article would have.
+OTHER_WORDS = set("navbar menu breadcrumb masthead copyright sidebar cookie ad ads advert sponsored promo newsletter login comment comments reply popup modal".split())
 
 
 class _Blocks(HTMLParser):
@@ -78,8 +84,12 @@ class _Blocks(HTMLParser):
                     self._pop()
         elif tag == "br":
             self.parts.append(" ")
+        names = [t for t, _ in self.open]
         if tag == "body":
             self.open, self.unseen, self.links = [], 0, 0
+        elif "head" in names and tag not in HEAD and names[-1] not in HEAD:
+            while len(self.open) > names.index("head"):
+                self._pop()
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             self.open.append((tag, f"{tag} {named}"))
@@ -114,7 +124,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     """Hashed names along a path; the tag and every word of its classes and ids count."""
     row = np.zeros(PATH_INPUTS, np.float32)
-    for name in path[-12:]:
+    for name in path:
         for word in re.findall(r"[a-z]+|h[1-6]", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()):
             row[crc32(word.encode()) % PATH_INPUTS] = 1
     return row
@@ -234,12 +244,26 @@ def _tag(name: str) -> str:
     return name.split(" ", 1)[0]
 
 
+def _is_other(path: tuple[str, ...]) -> bool:
+    """Whether a container's tag or name says that it does not belong to an article."""
+    return any(_tag(n) in OUTER_TAGS or not OTHER_WORDS.isdisjoint(re.findall("[a-z]+", n.lower())) for n in path)
+
+
 def marked_blocks(page: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray | None:
-    """1 for blocks inside the page's <article> or <main>, 0 for others; None if it has neither."""
-    y = np.array([any(_tag(n) in ("article", "main") for n in path) and not any(_tag(n) in OUTER_TAGS for n in path) for path, _, _ in page], float)
+    """1 for blocks of the page's <article> or <main>, 0 for others; None if it has neither."""
+    y = np.zeros(len(page))
+    for i, (path, _, _) in enumerate(page):
+        at = next((k for k, n in enumerate(path) if _tag(n) in ("article", "main")), None)
+        y[i] = at is not None and not any(_tag(n) in OUTER_TAGS for n in path[:at]) and not _is_other(path[at + 1:])
     return y if y.any() else None
 
 
+def named_blocks(page: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray | None:
+    """0 for blocks in containers named as something else than an article, 1 for others; None if all are alike."""
+    y = np.array([not _is_other(path) for path, _, _ in page], float)
+    return y if y.any() and not y.all() else None
+
+
 def other_layout(page: list, y: np.ndarray, spare: list[str], rng: np.random.Generator) -> tuple[list, np.ndarray]:
     """The page with other containers, and with blocks added that do not belong to its article."""
     pick = lambda names: names[rng.integers(len(names))]
@@ -286,31 +310,36 @@ def part_to_learn(page: list, y: np.ndarray, seed: int) -> tuple[list, list[floa
     return some, y[start:start + SAMPLE_BLOCKS].tolist(), start, len(page) - start - len(some)
 
 
-def _draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of the pages that mark their article, the ``SAMPLE`` with the smallest hashes."""
-    found: dict[int, str] = {}
-    for batch in batches:
-        for key, html in zip(batch["key"], batch["html"]):
-            if key in found or len(found) == SAMPLE and key > max(found):
-                continue
-            page = blocks(html)
-            if (y := marked_blocks(page)) is not None:
-                found[key] = json.dumps(part_to_learn(page, y, key % 2**32))
-                if len(found) > SAMPLE:
-                    del found[max(found)]
-    if found:
-        yield pd.DataFrame({"key": list(found), "page": list(found.values())})
+def _draw(label: Callable[[list], np.ndarray | None]):
+    """Of the pages whose blocks ``label`` can tell apart, the ``SAMPLE`` with the smallest hashes."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[int, str] = {}
+        for batch in batches:
+            for key, html in zip(batch["key"], batch["html"]):
+                if key in found or len(found) == SAMPLE and key > max(found):
+                    continue
+                page = blocks(html)
+                if (y := label(page)) is not None:
+                    found[key] = json.dumps(part_to_learn(page, y, key % 2**32))
+                    if len(found) > SAMPLE:
+                        del found[max(found)]
+        if found:
+            yield pd.DataFrame({"key": list(found), "page": list(found.values())})
+    return run
 
 
 def fit_labeller(pages: DataFrame) -> BlockLabeller:
     """Train on up to ``SAMPLE`` different pages that mark their article, drawn by a hash, each in three layouts.
 
-    If no page marks its article, the network stays untrained and keeps every block.
+    If no page does, the names of containers mark it.  If these tell nothing either, the
+    network stays untrained and keeps every block.
     """
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)")).select(F.xxhash64("html").alias("key"), "html")
-    drawn = marked.mapInPandas(_draw, "key long, page string").groupBy("key").agg(F.min("page").alias("page")).orderBy("key").limit(SAMPLE)
+    def drawn(some: DataFrame, label: Callable[[list], np.ndarray | None]) -> list:
+        keyed = some.select(F.xxhash64("html").alias("key"), "html").mapInPandas(_draw(label), "key long, page string")
+        return keyed.groupBy("key").agg(F.min("page").alias("page")).orderBy("key").limit(SAMPLE).collect()
+
     found = []
-    for row in drawn.collect():
+    for row in drawn(pages.where(F.col("html").rlike("(?i)<(article|main)")), marked_blocks) or drawn(pages, named_blocks):
         page, y, before, after = json.loads(row["page"])
         found.append(([(tuple(path), text, linked) for path, text, linked in page], np.array(y), before, after))
     model = BlockLabeller()

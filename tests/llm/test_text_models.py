@@ -8,7 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from chirpline.llm.html_blocks import fit_labeller, with_article
+from chirpline.llm.html_blocks import blocks, fit_labeller, marked_blocks, with_article
 from chirpline.llm.quality_classifier import fit_quality, with_score
 from chirpline.llm.toxicity import ToxicityModel, fit_toxicity, typical_strings
 
@@ -87,3 +87,26 @@ def test_articles_are_learnt_from_few_long_pages_among_others(spark):
     page = long()
     text = with_article(spark.createDataFrame([(page,)], "html string"), model).first()["article"]
     assert text.split("\n") == re.findall("<p>(.*?)</p>", page)
+
+
+def test_head_ends_at_the_first_tag_of_the_body():
+    texts = lambda html: [text for _, text, _ in blocks(html)]
+    assert texts("<html><head><title>T</title><article><p>Hello there.</p></article>") == ["Hello there."]
+    assert texts("<head><script>x<p></script><noscript><p>No</p></noscript><meta a=b><p>One<p>Two") == ["One", "Two"]
+
+
+def test_adverts_and_comments_inside_an_article_are_not_text():
+    page = blocks("<article class=post><p>Text.</p><div class='ad box'>Buy</div><ul id=comments><li>Nice</li></ul></article><p>Other")
+    assert marked_blocks(page).tolist() == [1, 0, 0, 0]
+
+
+def test_articles_are_found_if_no_page_marks_them(spark):
+    rng = random.Random(9)
+    deep = lambda inner: "<div>" * 15 + inner + "</div>" * 15
+    page = lambda text: (
+        f"<html><head><title>x</title><nav><a href=a>{sentence(rng, 2)}</a></nav><div class=story>{''.join(f'<p>{t}</p>' for t in text)}</div>"
+        f"<div class=sidebar>{deep('<p>' + sentence(rng, 12) + '</p>')}</div><footer>{sentence(rng, 3)}</footer>"
+    )
+    model = fit_labeller(spark.createDataFrame([(page([sentence(rng, 14) for _ in range(5)]),) for _ in range(60)], "html string"))
+    text = [sentence(rng, 14) for _ in range(4)]
+    assert model.extract([blocks(page(text))]) == ["\n".join(text)]
