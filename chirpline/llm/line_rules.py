@@ -2,8 +2,8 @@
 
 Every line meets three rules.  The punctuation rule finds lines in which runs of marks
 ("!!", "***") follow more than one word in five, the navigation rule lines that
-separators cut into items of three words or fewer, and the boilerplate rule legal,
-cookie and sign-up phrases.  Lines that fail are removed.  A document is rejected if it
+separators cut into items of three words or fewer, and the boilerplate rule short lines
+with legal, cookie and sign-up phrases.  Lines that fail are removed.  A document is rejected if it
 loses more than 40% of its characters to them, has fewer than 10 words, or repeats
 itself: more than 20% of its words lie in five-word windows found twice or more.
 
@@ -24,6 +24,8 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED = 0.20
 MAX_LOST = 0.40
+#: A longer line is text that mentions a phrase of boilerplate, not boilerplate itself.
+BOILERPLATE_WORDS = 20
 
 MARK_RUN = r"[!?*#$%&|<>=~^_+]{2,}"
 SEPARATOR = r"[|»›•·]"
@@ -53,7 +55,7 @@ def line_passes(line: Column, suspect: Column) -> Column:
     n = _matches(line, WORD)
     noisy = _matches(line, MARK_RUN) * 5 > n
     menu = _matches(line, SEPARATOR) * 4 > n
-    furniture = suspect & has_boilerplate(line)
+    furniture = suspect & (n <= BOILERPLATE_WORDS) & has_boilerplate(line)
     return (n == 0) | ~(noisy | menu | furniture)
 
 

@@ -88,9 +88,10 @@ def test_one_document_of_each_group_is_kept(spark):
 
 def test_line_rules_remove_noise_and_keep_clean_text(spark):
     clean = " ".join(prose(3, 40)) + "."
-    rows = [(1, clean), (2, clean + "\nHome | News | About"), (3, "Buy!! now!! cheap!! " * 9), (4, "again " * 50), (5, None), (6, clean + "\nAll rights reserved")]
+    rows = [(1, clean), (2, clean + "\nHome | News | About"), (3, "Buy!! now!! cheap!! " * 9), (4, "again " * 50), (5, None), (6, clean + "\nAll rights reserved"),
+            (7, clean + " Every site has a privacy policy.")]
     found = {r["doc_id"]: r for r in with_line_rules(spark.createDataFrame(rows, "doc_id long, text string").withColumn("rules", F.lit(0))).collect()}
-    assert [found[i]["rules"]["kept"] for i in range(1, 7)] == [True, True, False, False, False, True]
+    assert [found[i]["rules"]["kept"] for i in range(1, 8)] == [True, True, False, False, False, True, True]
     assert found[2]["rules"]["cleaned"] == found[6]["rules"]["cleaned"] == clean
     assert found[4]["rules"]["n_repeat_words"] == 50 and found[5]["rules"]["n_words"] == 0
 
