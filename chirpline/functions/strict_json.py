@@ -29,9 +29,11 @@ def parse(text: Column) -> Column:
     the right place to pass for more than one value.  A key that occurs twice in an object
     makes the text invalid.
     """
-    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))), "$", "array<variant>")
-    whole = (F.size(both) == 2) & (F.get(both, 1).try_cast("string") == F.md5(text))
-    return F.when(whole, F.get(both, 0))
+    hash_ = F.md5(text)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), hash_, F.lit('"]'))), "$", "array<variant>")
+    # As the argument of a function, the parsed pair is computed once for its three uses.
+    value = F.transform(F.array(pair), lambda both: F.when((F.size(both) == 2) & (F.get(both, 1).try_cast("string") == hash_), F.get(both, 0)))
+    return F.get(value, 0)
 
 
 #: All that stands before a number outside of strings, and the number.
@@ -122,12 +124,23 @@ def wrong_shape(node: Column, spec) -> Column:
 
 
 #: How ``schema_of_variant`` names the values that fit a spec, as patterns.
-_KIND_PATTERNS = {"string": "STRING", "bigint": "BIGINT", "number": r"(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))", "boolean": "BOOLEAN"}
+_KIND_PATTERNS = {
+    "string": "STRING", "text": r"(STRING|BIGINT|DOUBLE|DECIMAL\([0-9,]+\))", "bigint": "BIGINT",
+    "number": r"(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))", "boolean": "BOOLEAN",
+}
 
 
-def shape_pattern(spec: dict) -> str:
-    """A pattern for what ``schema_of_variant`` says of an object that fits ``spec``, for SQL text."""
-    fields = [f"{key}: ({shape_pattern(sub) if isinstance(sub, dict) else _KIND_PATTERNS[sub]}|VOID)" for key, sub in spec.items()]
+def shape_pattern(spec) -> str:
+    """A pattern for what ``schema_of_variant`` says of a value that fits ``spec``, also for SQL text.
+
+    Elements of an array that fit in different ways, such as a number and a string for
+    texts, have no common kind, so a value without a match may fit nevertheless.
+    """
+    if isinstance(spec, tuple):
+        return f"ARRAY<({shape_pattern(spec[1])}|VOID)>"
+    if isinstance(spec, str):
+        return _KIND_PATTERNS[spec]
+    fields = [f"{key}: ({shape_pattern(sub)}|VOID)" for key, sub in spec.items()]
     return f"OBJECT<(({'|'.join(fields)})(, |(?=>)))*>"
 
 

@@ -58,10 +58,6 @@ def first_deliveries(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _missing(node: Column) -> Column:
-    return node.isNull() | (J.kind(node) == F.lit("VOID"))
-
-
 def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode every envelope's payload; ``reason`` is null for decoded messages.
 
@@ -72,33 +68,33 @@ def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     texts_only = pin(
         envelopes, payload_text(F.col("payload")), "_text", "message_id", "publish_time", "received_at", "payload", *keep
     )
-    parsed = pin(texts_only, J.parse(F.col("_text")), "_v")
+    parsed = pin(pin(texts_only, J.parse(F.col("_text")), "_v"), J.kind(F.col("_v")), "_kind")
     # A number where text is expected keeps its digits as written; few messages hold one.
-    quoted = F.when(J.kind(F.col("_v")).rlike(_NUMBER_FOR_TEXT), J.parse(J.quote_numbers(F.col("_text"))))
+    quoted = F.when(F.col("_kind").rlike(_NUMBER_FOR_TEXT), J.parse(J.quote_numbers(F.col("_text"))))
     staged = pin(parsed, F.coalesce(quoted, F.col("_v")), "_t")
     v, t = F.col("_v"), F.col("_t")
-    hashtags = J.value_of(v, "$.hashtags", "array<variant>")
-    missing = (
-        _missing(J.child(v, "usr"))
-        | _missing(J.child(v, "hashtags"))
-        | F.coalesce(F.exists(hashtags, lambda e: _missing(J.child(e, "text"))), F.lit(False))
-    )
-    reason = (
-        F.when(~J.is_object(v), F.lit("malformed"))
-        .when(J.unknown_key(v, MESSAGE_SPEC), F.lit("unknown_key"))
-        .when(J.wrong_shape(v, MESSAGE_SPEC), F.lit("wrong_shape"))
-        .when(missing, F.lit("missing_field"))
-    )
 
     def texts(path: str, key: str) -> Column:
         return F.transform(J.value_of(t, path, "array<variant>"), lambda e: J.value_of(e, f"$.{key}", "string"))
 
+    usr, hashtags = J.value_of(t, "$.usr", "string"), texts("$.hashtags", "text")
+    missing = usr.isNull() | hashtags.isNull() | F.exists(hashtags, lambda text: text.isNull())
+    # One look at its kind tells that a message has the right shape; only the others are searched for what is wrong.
+    fits = F.coalesce(F.col("_kind").rlike(f"^{J.shape_pattern(MESSAGE_SPEC)}$"), F.lit(False))
+    # Within a function's argument, the long search stays out of the code that Spark generates for every row.
+    wrong = F.get(F.transform(F.array(v), lambda node: (
+        F.when(~J.is_object(node), F.lit("malformed"))
+        .when(J.unknown_key(node, MESSAGE_SPEC), F.lit("unknown_key"))
+        .when(J.wrong_shape(node, MESSAGE_SPEC), F.lit("wrong_shape"))
+    )), 0)
+    reason = F.coalesce(F.when(~fits, wrong), F.when(missing, F.lit("missing_field")))
+
     return staged.select(
         "message_id", "publish_time", "received_at", "payload", *keep,
-        J.value_of(t, "$.usr", "string").alias("usr"),
+        usr.alias("usr"),
         J.value_of(t, "$.tstamp", "string").alias("tstamp"),
         J.value_of(t, "$.tweet", "string").alias("tweet"),
-        texts("$.hashtags", "text").alias("hashtags"),
+        hashtags.alias("hashtags"),
         texts("$.mentions", "screen_name").alias("mentions"),
         J.value_of(v, "$.location.geolocated", "boolean").alias("geolocated"),
         J.value_of(v, "$.location.coordinates.lon", "double").alias("lon"),
