@@ -74,7 +74,9 @@ def start_decoding(spark: SparkSession, envelopes: DataFrame, checkpoint: str, t
         WHERE first.reason IS NOT NULL
     """)
     rejected = F.col("reason").isNotNull()
-    decoded = M.decode(envelopes).select(
+    # A batch may be a single file, so its rows are dealt to all cores before the costly decoding.
+    dealt = envelopes.repartition(spark.sparkContext.defaultParallelism)
+    decoded = M.decode(dealt).select(
         "message_id", "publish_time", "received_at", "usr", "hashtags", "reason", F.when(rejected, F.col("payload")).alias("payload")
     )
     writer = decoded.writeStream.format("parquet").option("path", messages_dir).option("checkpointLocation", checkpoint)

@@ -108,3 +108,15 @@ def test_spam_scores_know_bots_by_what_they_post(spark):
     assert len(found) == 81 and found["sly"][0] == 30
     others = max(score for usr, (_, score) in found.items() if usr.startswith("u"))
     assert min(score for usr, (_, score) in found.items() if not usr.startswith("u")) > others
+
+
+def test_the_rows_of_a_single_file_are_decoded_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40).select(
+        F.col("id").alias("message_id"), F.lit(b'{"usr":"ann","hashtags":[]}').alias("payload"), F.lit(T).alias("publish_time"), F.lit(T).alias("received_at")
+    )
+    rows.coalesce(1).write.parquet(str(tmp_path / "topic"))
+    stream = P.read_envelope_stream(spark, str(tmp_path / "topic"))
+    P.start_decoding(spark, stream, str(tmp_path / "checkpoint"), "dealt", str(tmp_path / "messages"), available_now=True).awaitTermination()
+    decoded = spark.read.parquet(str(tmp_path / "messages"))
+    assert decoded.where("reason IS NULL").count() == 40
+    assert decoded.select("_metadata.file_path").distinct().count() > 1
