@@ -196,8 +196,9 @@ def spam_scores(messages: DataFrame, folds: int = 5, features: int = 1 << 16) ->
             F.concat(F.lit("link="), F.coalesce(F.contains("tweet", F.lit("http")), F.lit(False)).cast("string")),
         ),
     )
-    rows = messages.select("usr", traits.alias("traits"), F.pmod(F.xxhash64("usr"), F.lit(folds)).alias("fold"))
-    sizes = rows.groupBy("usr").agg((1 / F.count("*")).alias("weight"))
+    rows = keep_table(messages.select("usr", traits.alias("traits"), F.pmod(F.xxhash64("usr"), F.lit(folds)).alias("fold")))
+    # The number of accounts grows with the topic, so the join must not pass them through the Spark driver.
+    sizes = rows.groupBy("usr").agg((1 / F.count("*")).alias("weight")).hint("merge")
     labelled = rows.join(sizes, "usr").withColumn("label", is_spam(F.col("usr")).cast("double"))
     vectors = keep_table(HashingTF(inputCol="traits", outputCol="features", numFeatures=features, binary=True).transform(labelled).drop("traits"))
     model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, standardization=False)

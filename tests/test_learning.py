@@ -43,3 +43,25 @@ def test_statuses_with_a_common_hashtag_share_a_topic(spark, data_root, scale):
     assert by_tag.agg(F.sum(F.col("share") * F.col("size")) / F.sum("size")).first()[0] > 0.75
     assert equal_pairs(topics.withColumn("all", F.lit(1)), "all").first()["share"] < 0.15
     assert topics.count() == topics.select("status_id").distinct().count()
+
+
+def _counting(spark):
+    """A function that returns its text, and the number of texts it was given so far."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(text):
+        seen.add(1)
+        return text
+
+    return F.udf(note, "string"), seen
+
+
+def test_spam_scores_read_each_message_once(spark):
+    note, seen = _counting(spark)
+    # Accounts and messages made up for the test.
+    messages = spark.range(40, numPartitions=2).select(
+        note(F.concat(F.when(F.col("id") % 2 == 0, "tmj_").otherwise("ann"), F.col("id") % 20)).alias("usr"), F.lit("some words").alias("tweet"),
+        *[F.array(F.lit("tag")).alias(c) for c in ("hashtags", "mentions")], F.lit("x").alias("place_name"), F.lit(True).alias("geolocated"), F.lit("en").alias("lang"),
+    )
+    assert {r["messages"] for r in learning.spam_scores(messages).collect()} == {2}
+    assert seen.value == 40
