@@ -132,25 +132,26 @@ def suggest_hashtags(statuses: DataFrame, k: int = 3, tags_per_word: int = 50, d
     anything typical a word has to outweigh, and ``habit`` how much a hashtag's general share
     counts beside the words.
     """
-    worded = statuses.select("status_id", "tags", _distinct_words(F.col("text")).alias("words"))
+    worded = keep_table(statuses.select("status_id", "tags", _distinct_words(F.col("text")).alias("words")))
     fit, held_out = worded.where("status_id % 10 <> 0"), worded.where("status_id % 10 = 0")
     total = fit.count()
-    used = keep_table(fit.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("uses")))
+    # Votes are many, so they carry a number for their hashtag instead of its text.
+    used = keep_table(fit.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("uses")).withColumn("tag_no", F.monotonically_increasing_id()))
     seen = fit.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     both = fit.select("tags", F.explode("words").alias("word")).select("word", F.explode("tags").alias("tag")).groupBy("word", "tag").agg(F.count("*").alias("n"))
     weight = (F.col("n") - F.col("texts") * F.col("uses") / F.lit(total)) / (F.col("texts") + doubt)
     rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("weight"), "tag"))
     spoken_for = (
-        both.join(seen, "word").join(used, "tag").select("word", "tag", weight.alias("weight")).where("weight > 0")
+        both.join(seen, "word").join(used, "tag").select("word", "tag", "tag_no", weight.alias("weight")).where("weight > 0")
         .withColumn("rank", rank).where(F.col("rank") <= tags_per_word)
-        .groupBy("word").agg(F.collect_list(F.struct("tag", "weight")).alias("spoken_for"))
+        .groupBy("word").agg(F.collect_list(F.struct("tag_no", "weight")).alias("spoken_for"))
     )
     votes = held_out.select("status_id", F.explode("words").alias("word")).join(spoken_for, "word").select("status_id", F.inline("spoken_for"))
     # Of the hashtags that no word speaks for, only the most used ones can be among the best.
-    usual = F.array(*[F.lit(r["tag"]) for r in used.orderBy(F.desc("uses"), "tag").limit(k).collect()]).cast("array<string>")
+    usual = F.array(*[F.lit(r["tag_no"]) for r in used.orderBy(F.desc("uses"), "tag").limit(k).collect()]).cast("array<bigint>")
     votes = votes.union(held_out.select("status_id", F.explode(usual), F.lit(0.0)))
     score = F.round(F.col("votes") + habit * F.col("uses") / F.lit(total), 9)
-    scores = votes.groupBy("status_id", "tag").agg(F.sum("weight").alias("votes")).join(used, "tag").select("status_id", "tag", score.alias("score"))
+    scores = votes.groupBy("status_id", "tag_no").agg(F.sum("weight").alias("votes")).join(used, "tag_no").select("status_id", "tag", score.alias("score"))
     place = F.row_number().over(Window.partitionBy("status_id").orderBy(F.desc("score"), "tag"))
     ranked = F.transform(F.array_sort(F.collect_list(F.struct("place", "tag"))), lambda x: x["tag"])
     best = scores.withColumn("place", place).where(F.col("place") <= k).groupBy("status_id").agg(ranked.alias("suggested"))

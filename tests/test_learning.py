@@ -56,6 +56,16 @@ def _counting(spark):
     return F.udf(note, "string"), seen
 
 
+def test_suggestions_read_each_status_once(spark):
+    note, seen = _counting(spark)
+    statuses = spark.range(40, numPartitions=2).select(
+        F.col("id").alias("status_id"), note(F.concat(F.lit("word"), F.col("id") % 4)).alias("text"), F.array(F.concat(F.lit("tag"), F.col("id") % 4)).alias("tags")
+    )
+    found = learning.suggest_hashtags(statuses, k=1).collect()
+    assert {r["status_id"]: r["suggested"] for r in found} == {0: ["tag0"], 10: ["tag2"], 20: ["tag0"], 30: ["tag2"]}
+    assert seen.value == 40
+
+
 def test_spam_scores_read_each_message_once(spark):
     note, seen = _counting(spark)
     # Accounts and messages made up for the test.
