@@ -68,9 +68,12 @@ def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     texts_only = pin(
         envelopes, payload_text(F.col("payload")), "_text", "message_id", "publish_time", "received_at", "payload", *keep
     )
-    parsed = pin(pin(texts_only, J.parse(F.col("_text")), "_v"), J.kind(F.col("_v")), "_kind")
+    shaped = pin(pin(texts_only, J.parse(F.col("_text")), "_v"), J.kind(F.col("_v")), "_kind")
+    # Nearly all messages have the right shape and no number for a text, which one look at their kind tells.
+    plain = F.col("_kind").rlike(f"^{J.shape_pattern(MESSAGE_SPEC, text='STRING')}$")
+    parsed = pin(shaped, F.coalesce(plain, F.lit(False)), "_plain")
     # A number where text is expected keeps its digits as written; few messages hold one.
-    quoted = F.when(F.col("_kind").rlike(_NUMBER_FOR_TEXT), J.parse(J.quote_numbers(F.col("_text"))))
+    quoted = F.when(~F.col("_plain") & F.col("_kind").rlike(_NUMBER_FOR_TEXT), J.parse(J.quote_numbers(F.col("_text"))))
     staged = pin(parsed, F.coalesce(quoted, F.col("_v")), "_t")
     v, t = F.col("_v"), F.col("_t")
 
@@ -79,8 +82,8 @@ def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     usr, hashtags = J.value_of(t, "$.usr", "string"), texts("$.hashtags", "text")
     missing = usr.isNull() | hashtags.isNull() | F.exists(hashtags, lambda text: text.isNull())
-    # One look at its kind tells that a message has the right shape; only the others are searched for what is wrong.
-    fits = F.coalesce(F.col("_kind").rlike(f"^{J.shape_pattern(MESSAGE_SPEC)}$"), F.lit(False))
+    # Only messages without the right shape are searched for what is wrong.
+    fits = F.col("_plain") | F.coalesce(F.col("_kind").rlike(f"^{J.shape_pattern(MESSAGE_SPEC)}$"), F.lit(False))
     # Within a function's argument, the long search stays out of the code that Spark generates for every row.
     wrong = F.get(F.transform(F.array(v), lambda node: (
         F.when(~J.is_object(node), F.lit("malformed"))

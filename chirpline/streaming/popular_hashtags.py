@@ -60,11 +60,13 @@ def read_envelope_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 
 
 def start_decoding(spark: SparkSession, envelopes: DataFrame, checkpoint: str, table: str, messages_dir: str,
-                   available_now: bool = False) -> StreamingQuery:
+                   available_now: bool = False, tasks: int | None = None) -> StreamingQuery:
     """Decode every delivery into ``messages_dir``, registered as ``<table>_messages`` and ``<table>_quarantine``.
 
     The quarantine has one row per message whose first delivery cannot be decoded.  A session
     that has read either before sees later rows after ``REFRESH TABLE <table>_messages``.
+    ``tasks`` share each batch; by default as many as Spark's default parallelism, which does not
+    follow the size of the data and may be below the cluster's cores.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_messages ({MESSAGES}) USING parquet LOCATION '{messages_dir}'")
     spark.sql(f"""
@@ -74,9 +76,8 @@ def start_decoding(spark: SparkSession, envelopes: DataFrame, checkpoint: str, t
         WHERE first.reason IS NOT NULL
     """)
     rejected = F.col("reason").isNotNull()
-    # A batch may be a single file, so its rows are dealt to all cores before the costly decoding.
-    dealt = envelopes.repartition(spark.sparkContext.defaultParallelism)
-    decoded = M.decode(dealt).select(
+    # A batch may be a single file, so its rows are dealt out before the costly decoding.
+    decoded = M.decode(envelopes.repartition(tasks or spark.sparkContext.defaultParallelism)).select(
         "message_id", "publish_time", "received_at", "usr", "hashtags", "reason", F.when(rejected, F.col("payload")).alias("payload")
     )
     writer = decoded.writeStream.format("parquet").option("path", messages_dir).option("checkpointLocation", checkpoint)
@@ -199,12 +200,13 @@ def start_popular_hashtags(
 
     ``state_partitions`` fixes the number of state-store partitions for a new
     checkpoint (a restarted query keeps the number it was started with); size it to
-    the cluster's cores, as state is kept per partition.
+    the cluster's cores and the messages of a window, as state is kept per partition.  As
+    many tasks decode a batch.
     """
     if state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     messages_dir = os.path.join(checkpoint, "messages")
-    decoding = start_decoding(spark, envelopes, os.path.join(checkpoint, "decoding"), table, messages_dir, available_now)
+    decoding = start_decoding(spark, envelopes, os.path.join(checkpoint, "decoding"), table, messages_dir, available_now, state_partitions)
     if available_now:
         decoding.awaitTermination()
         spark.catalog.refreshTable(f"{table}_messages")

@@ -52,6 +52,18 @@ def test_stream_finds_what_the_batch_report_finds(spark, tmp_path, length, slide
     assert spark.table(f"{table}_messages").select("message_id").distinct().count() == 8
 
 
+def test_one_file_is_decoded_by_as_many_tasks_as_hold_the_state(spark, tmp_path):
+    rows = [envelope(n, n, n + 1, "tag") for n in range(50)]
+    folder, table = str(tmp_path / "landing"), f"dealt_{tmp_path.name[-1]}"
+    spark.createDataFrame([tuple(r[n] for n in ENVELOPE.fieldNames()) for r in rows], ENVELOPE).coalesce(1).write.parquet(folder)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    start_popular_hashtags(spark, read_envelope_stream(spark, folder), str(tmp_path / "checkpoint"), table,
+                           table_location=str(tmp_path / "table"), available_now=True, state_partitions=7).awaitTermination()
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = spark.table(f"{table}_messages").groupBy("_metadata.file_path").count().collect()
+    assert len(files) == 7 and sum(r["count"] for r in files) == 50
+
+
 @pytest.mark.parametrize("text,single", [
     ('{"usr": "a"}', True), ('{"usr": "a"}\t\n', True), ('{"usr": "a"}] junk', False), ('{"usr": "a"}, {}', False), ('{"usr": "a"', False), ("null", False), ('{"usr": "a"} {"usr": "b"}', False), ('{"usr": "a"}}', False), ('[1]', False), ("", False),
 ])
