@@ -46,7 +46,6 @@ _CODE[:0xC0] = 0
 _CODE[[ord(c) for c in _LETTERS]] = np.arange(1, 27)
 _CODE[[ord("^"), ord("$")]] = 58, 59
 _TRIPLES = 1 << 15
-_NO_ENDS = {ord("^"): None, ord("$"): None}
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 _UNSPACED = re.compile("[\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uac00-\ud7a3\uf900-\ufaff\U00020000-\U0003ffff]+")
@@ -64,7 +63,7 @@ def sentences(text: str | None) -> list[list[str]]:
     """Words of each sentence in lower case; letters set apart by blanks are one word."""
     joined = _SPELLED.sub(lambda m: m[0].replace(" ", ""), (text or "").lower())
     found = [s.split() for s in _SENTENCE_END.split(_with_pairs(joined))]
-    if any(len(w) > MAX_WORD for s in found for w in s):
+    if any(len(max(s, key=len, default="")) > MAX_WORD for s in found):
         # Long strings without a blank are looked at in overlapping parts.
         found = [[w[i:i + MAX_WORD] for w in s for i in range(0, len(w), MAX_WORD // 2) if not i or i + MAX_WORD // 2 < len(w)] for s in found]
     return found
@@ -75,21 +74,19 @@ def _triples(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Characters other than letters do not count.  "^" stands for the beginning of a word, "$" for its end.
     """
-    codes = np.zeros((len(strings), MAX_WORD + SPAN), np.int64)
-    for row, string in zip(codes, strings):
-        characters = np.frombuffer(string.encode("utf-32-le", "surrogatepass"), np.uint32)
-        points = _CODE[np.minimum(characters, len(_CODE) - 1)]
-        if not string.isascii():
-            points = np.where(characters < len(_CODE), points, 64 + characters.astype(np.int64) * 2654435761 % (1 << 20))
-        points = points[points > 0][:MAX_WORD]
-        row[:len(points)] = points
+    characters = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    points = np.where(characters < len(_CODE), _CODE[np.minimum(characters, len(_CODE) - 1)], 64 + characters * 2654435761 % (1 << 20))
+    letters = np.flatnonzero(points)
+    row = np.repeat(np.arange(len(strings)), [*map(len, strings)])[letters]
+    # Of each string, the first MAX_WORD letters count.
+    first = np.arange(len(row)) - np.searchsorted(row, row) < MAX_WORD
+    row, points = row[first], points[letters[first]]
     number, code, weight = [], [], []
     for i, j in _GAPS:
-        x, y, z = codes[:, :MAX_WORD], codes[:, i:MAX_WORD + i], codes[:, i + j:MAX_WORD + i + j]
-        row, at = np.nonzero(z)
-        number.append(row)
-        code.append(((x[row, at] * 64 + y[row, at]) * 64 + z[row, at]) * 40503 % 262139 % _TRIPLES)
-        weight.append(np.full(len(row), DECAY ** (i + j - 2)))
+        at = np.flatnonzero(row[i + j:] == row[:max(0, len(row) - i - j)])
+        number.append(row[at])
+        code.append(((points[at] * 64 + points[at + i]) * 64 + points[at + i + j]) * 40503 % 262139 % _TRIPLES)
+        weight.append(np.full(len(at), DECAY ** (i + j - 2)))
     return np.concatenate(number), np.concatenate(code), np.concatenate(weight)
 
 
@@ -102,7 +99,7 @@ def kernel_vectors(strings: list[str]) -> np.ndarray:
 
 
 def _inside(word: str) -> str:
-    return f"^{word.translate(_NO_ENDS)}$"
+    return f"^{word.replace('^', '').replace('$', '')}$"
 
 
 def _is_short(landmark: str) -> bool:
@@ -147,11 +144,11 @@ class ToxicityModel:
         """Per text the kernel vectors of its sentences; those unlike any landmark share one of zeros."""
         for start in range(0, len(texts), 500):
             found = [sentences(t) for t in texts[start:start + 500]]
-            words = {w for text in found for s in text for w in s}
+            words = set().union(*(s for text in found for s in text))
             if len(self.known) + len(words) > 500_000:
                 self.known.clear()
-            if new := [w for w in words if w not in self.known]:
-                self._learn_words(new)
+            if new := words.difference(self.known):
+                self._learn_words(list(new))
             near = {w: v for w in words if (v := self.known[w]) is not None}
             for text in found:
                 rows = [np.max([near[w] for w in s if w in near], axis=0) for s in text if not near.keys().isdisjoint(s)]

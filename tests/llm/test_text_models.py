@@ -110,3 +110,13 @@ def test_articles_are_found_if_no_page_marks_them(spark):
     model = fit_labeller(spark.createDataFrame([(page([sentence(rng, 14) for _ in range(5)]),) for _ in range(60)], "html string"))
     text = [sentence(rng, 14) for _ in range(4)]
     assert model.extract([blocks(page(text))]) == ["\n".join(text)]
+
+
+def test_letter_triples_of_a_word_do_not_depend_on_its_neighbours():
+    from chirpline.llm.toxicity import MAX_WORD, kernel_vectors
+
+    words = ["^abc$", "", "a.b-c", "x", "漢字語", "ab" * MAX_WORD, "\ud800bcd", "^word$"]
+    together = kernel_vectors(words)
+    assert all((row == kernel_vectors([word])[0]).all() for word, row in zip(words, together))
+    assert (together[2] == kernel_vectors(["abc"])[0]).all() and not together[[1, 3]].any()
+    assert (together[5] == kernel_vectors(["ab" * (MAX_WORD // 2)])[0]).all()
