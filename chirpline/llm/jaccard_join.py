@@ -14,6 +14,10 @@ pairs that can still reach the threshold:
    are added up, pairs that cannot reach the threshold any more are discarded, and the
    product is completed for the others.
 
+Every row also has a sketch: for each class of n-grams, whether their number is odd.  Two
+rows differ in at least as many n-grams as their sketches in bits, so most pairs below the
+threshold are discarded where they meet, before they are shuffled or their texts are read.
+
 No pair above the threshold is lost: which n-grams count as frequent and what the rounds
 find affects speed only.  Pairs within a group that is already joined are not listed.
 """
@@ -38,6 +42,8 @@ LEADERS = (4, 32)
 #: Ids of this many documents at most are sent to every task; more are joined by a shuffle.
 MOST_BROADCAST = 2_000_000
 _CHUNK = 2_000_000
+#: Columns of a row's sketch, with 64 bits each.
+SKETCH = [f"bits_{i}" for i in range(8)]
 
 
 def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -45,20 +51,29 @@ def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-n * percent // 100)
 
 
+def _sketch(ngrams: np.ndarray) -> np.ndarray:
+    """For each class of n-grams, one bit that tells whether ``ngrams`` has an odd number of them."""
+    bits = 64 * len(SKETCH)
+    odd = np.bincount((ngrams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(size: int):
-    """Per document its set's size and hash, and for each chunk of documents the n-grams that stand out."""
+    """Per document its set's size, hash and sketch, and for each chunk of documents the n-grams that stand out."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, held = {}, 0
 
         def frequent() -> pd.DataFrame:
             ngram, count = np.unique(np.concatenate(list(seen.values())), return_counts=True)
             often = count > 1
-            return pd.DataFrame({"doc_id": None, "n": count[often], "id": ngram[often].view(np.int64), "is_doc": False})
+            return pd.DataFrame({"doc_id": None, "n": count[often], "id": ngram[often].view(np.int64), "is_doc": False, **dict.fromkeys(SKETCH, 0)})
 
         for batch in batches:
             sets = [shingle_set(t, size) for t in batch["text"]]
             ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "id": ids, "is_doc": True})
+            sketches = np.array([_sketch(s) for s in sets], np.int64).reshape(-1, len(SKETCH))
+            signed = pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "id": ids, "is_doc": True})
+            yield signed.assign(**dict(zip(SKETCH, sketches.T)))
             for key, row in zip(ids, sets):
                 if key not in seen:
                     seen[key] = row
@@ -120,6 +135,14 @@ def _sizes_allow(percent: int) -> Column:
     return F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
 
 
+def _differing_bits() -> Column:
+    return sum((F.bit_count(F.col(f"sketch_a.{c}").bitwiseXOR(F.col(f"sketch_b.{c}"))) for c in SKETCH), F.lit(0))
+
+
+def _sketches_allow(percent: int) -> Column:
+    return _differing_bits() * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more of their ``words``-word shingles.
 
@@ -129,7 +152,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     included, link with nothing.  Repeated ids are repeated in the result.
     """
     docs = docs.select("doc_id", "text")
-    found = keep_table(docs.mapInPandas(_signatures(words), "doc_id long, n long, id long, is_doc boolean"))
+    sketch_type = "".join(f", {c} long" for c in SKETCH)
+    found = keep_table(docs.mapInPandas(_signatures(words), "doc_id long, n long, id long, is_doc boolean" + sketch_type))
     signed = found.where("is_doc").select("doc_id", F.col("n").alias("n_shingles"), F.col("id").alias("node"))
     often = found.where("not is_doc").groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").limit(FREQUENT)
     frequent = np.array([r["id"] for r in often.collect()], np.int64).view(np.uint64)
@@ -140,6 +164,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     block = keep_table(columns.join(shared, "ngram").distinct())
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    sketches = found.where("is_doc and n > 0").groupBy(F.col("id").alias("node")).agg(*[F.first(c).alias(c) for c in SKETCH])
+    sketches = keep_table(sketches.select("node", F.struct(*SKETCH).alias("sketch")))
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = keep_table(pairs.select("a", "b"))
@@ -174,28 +200,40 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         lead = here.groupBy("ngram", F.pmod(drawn, F.lit(leaders))).agg(F.min_by(F.struct("node", "n", "label"), drawn).alias("lead"))
         pairs = (
             here.join(lead, "ngram").where("label <> lead.label")
-            .select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("lead.node").alias("b"), F.col("lead.n").alias("n_b"))
-            .where(_sizes_allow(percent)).groupBy("a", "b", "n_a").count()
+            .select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("lead.node").alias("b"), F.col("lead.n").alias("n_b"), F.col("lead.label").alias("label_b"))
+            .where(_sizes_allow(percent)).groupBy("a", "b", "n_a", "n_b", "label_b").count()
         )
         # Only rows that share half of their block are likely to link; the last step misses none.
         likely = pairs.where(F.col("count") * 2 * 100 >= F.col("n_a") * (100 - percent))
-        if not turn:  # most rows link with their best leader, and the next round tries the others
-            likely = likely.groupBy("a").agg(F.max_by("b", F.struct("count", F.xxhash64("a", "b"))).alias("b"))
-        add_links(likely)
+        likely = likely.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_sketches_allow(percent))
+        # Most rows link with their nearest leader; the next round tries the nearest one of each other group.
+        nearest = F.min_by("b", F.struct(_differing_bits(), F.xxhash64("a", "b"))).alias("b")
+        add_links(likely.groupBy("a", *["label_b"][:turn]).agg(nearest))
 
-    here = in_mixed_columns(groups)
+    here = in_mixed_columns(groups).join(sketches, "node")
     # Of two rows in different groups, one at least is outside the column's first group.
-    a = here.where("label <> least").select("ngram", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"), "least")
-    b = here.select("ngram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
+    a = here.where("label <> least").select("ngram", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"), F.col("sketch").alias("sketch_a"), "least")
+    b = here.select("ngram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"), F.col("sketch").alias("sketch_b"))
     pairs = a.join(b, "ngram").where(
-        (F.col("label_a") != F.col("label_b")) & ((F.col("a") < F.col("b")) | (F.col("label_b") == F.col("least"))) & _sizes_allow(percent)
+        (F.col("label_a") != F.col("label_b")) & ((F.col("a") < F.col("b")) | (F.col("label_b") == F.col("least")))
+        & _sizes_allow(percent) & _sketches_allow(percent)
     )
-    sums = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_a", "n_b").groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("overlap"), F.first(F.greatest("n_a", "n_b")).alias("larger"), F.first(F.col("n_a") + F.col("n_b")).alias("both")
+    sums = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_a", "n_b", "sketch_a", "sketch_b").groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("overlap"), F.first(F.greatest("n_a", "n_b")).alias("larger"), F.first(F.col("n_a") + F.col("n_b")).alias("both"),
+        F.first(_differing_bits()).alias("bits"),
     )
     # Beyond the block, the overlap grows by what the larger row has left at most.
     most = F.col("overlap") + F.ceil(F.col("larger") * percent / 100) - 1
-    add_links(sums.where(most * (100 + percent) >= F.col("both") * percent))
+    left = keep_table(sums.where(most * (100 + percent) >= F.col("both") * percent).select("a", "b", "bits"))
+
+    def apart() -> DataFrame:
+        """The pairs left whose rows are still in different groups."""
+        labels = groups.toDF("a", "label_a"), groups.toDF("b", "label_b")
+        return left.join(labels[0], "a").join(labels[1], "b").where("label_a <> label_b")
+
+    # One link joins two groups, so the nearest row of each other group is tried before all of them.
+    add_links(apart().groupBy("a", "label_b").agg(F.min_by("b", F.struct("bits", "b")).alias("b")))
+    add_links(apart())
 
     smallest = nodes.join(groups, "node").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     component = nodes.join(groups.join(smallest, "label"), "node", "left").select(

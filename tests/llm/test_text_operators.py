@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chirpline.llm import language_model
+from chirpline.llm import jaccard_join, language_model
 from chirpline.llm.fingerprints import likeness, with_fingerprint, with_next_row
 from chirpline.llm.jaccard_join import similar_groups
 from chirpline.llm.language_model import score_texts
@@ -66,6 +66,25 @@ def test_similar_groups_match_brute_force(odd):
     assert found[6][1] == found[7][1] == 6 and found[8][1] == 8 and found[9][1] == 9
 
 
+def test_copies_below_the_threshold_are_not_compared_pair_by_pair(spark, monkeypatch):
+    base, pairs, keep = prose(6, 200), [], jaccard_join.keep_table
+    changed = [random.Random(i).sample(range(5, 195, 4), 3) for i in range(60)]
+    rows = [(i, " ".join(f"own{i}_{j}" if j in places else w for j, w in enumerate(base))) for i, places in enumerate(changed)]
+
+    def counted(df):
+        kept = keep(df)
+        if kept.columns[:2] == ["a", "b"]:
+            pairs.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(jaccard_join, "keep_table", counted)
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).collect()
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in (text.split() for _, text in rows)]
+    linked = sum(100 * len(x & y) >= 85 * len(x | y) for i, x in enumerate(sets) for y in sets[:i])
+    assert linked == 0 and all(r["component_id"] == r["doc_id"] for r in found)
+    assert max(pairs) < len(rows)
+
+
 def test_chains_of_near_copies_are_one_group(spark):
     base = prose(5, 400)
     steps = [edited(base, [20 * j for j in range(i)]) for i in range(16)]
