@@ -6,13 +6,13 @@ of its own; a word that was not learnt has that of one more occurrence.
 
 Texts are read once, in chunks, and kept as word numbers.  Each chunk sends its distinct
 words, with their counts, to where the same words of all chunks are added up, and gets the
-sums back.  It then sends its distinct bigrams to shards and gets their probabilities back.
-So no task needs all words or the whole model, and a word or bigram that is common costs
-one entry a chunk.
+sums back.  It then sends its distinct bigrams to shards and gets their counts back, from
+which it works out the probabilities.  So no task needs all words or the whole model, and a word or bigram that is
+common costs one entry a chunk.
 
 A shard is a trie of two levels.  The first lists its contexts; monotone pointers,
 in Elias-Fano code, lead to each context's range in the second, which holds the words that
-follow in order, with quantised probabilities.  The levels are memory-mapped files, and
+follow in order, with their counts.  The levels are memory-mapped files, and
 a bigram is found by searching within its context's range only.
 """
 
@@ -43,12 +43,9 @@ _LOWEST, _STEPS = -14.0, 65_535
 END = hash_words([b""])[0]  # the end of a text, also the context of its first word
 
 
-def quantise(log_probability: np.ndarray) -> np.ndarray:
-    return np.round((1 - np.maximum(log_probability, _LOWEST) / _LOWEST) * _STEPS).astype(np.uint16)
-
-
-def restore(code: np.ndarray) -> np.ndarray:
-    return (1 - code / _STEPS) * _LOWEST
+def quantised(log_probability: np.ndarray) -> np.ndarray:
+    """The nearest of 65,536 steps from the lowest log10 probability to 0."""
+    return (1 - np.round((1 - np.maximum(log_probability, _LOWEST) / _LOWEST) * _STEPS) / _STEPS) * _LOWEST
 
 
 class EliasFano:
@@ -81,18 +78,18 @@ def mapped(values: np.ndarray, folder: str, name: str) -> np.ndarray:
 
 
 class Trie:
-    """Smoothed probabilities of words by context, from sorted bigrams."""
+    """Counts of words by context, from sorted bigrams."""
 
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, codes: np.ndarray, folder: str) -> None:
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, folder: str) -> None:
         first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[:len(contexts)])
         self.contexts = mapped(contexts[first], folder, "contexts")
         self.pointers = EliasFano(np.append(first, len(contexts)).astype(np.uint64), folder, "pointers")
-        self.words, self.codes = mapped(words, folder, "words"), mapped(codes, folder, "codes")
+        self.words, self.counts = mapped(words, folder, "words"), mapped(counts, folder, "counts")
 
-    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each bigram whether it is known, and its log10 probability if so."""
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The count of each bigram; 0 if it is not known."""
         if not len(self.contexts):
-            return np.zeros(len(words), bool), np.zeros(len(words))
+            return np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
         low, end = self.pointers[at], self.pointers[at + 1]
         high = end.copy()
@@ -102,17 +99,17 @@ class Trie:
             low, high = np.where(before, middle + 1, low), np.where(open_ & ~before, middle, high)
         place = np.minimum(low, len(self.words) - 1)
         known = (self.contexts[at] == contexts) & (low < end) & (self.words[place] == words)
-        return known, restore(self.codes[place])
+        return np.where(known, self.counts[place], 0)
 
 
-def _packed(index: np.ndarray) -> bytes:
-    """Numbers below 2**32, all their first bytes before all second ones, which compresses better."""
-    return zlib.compress(index.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, all their first bytes before all second ones, which compresses better."""
+    return zlib.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,12 +118,15 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def chunk() -> pd.DataFrame:
         lengths = np.array([len(t) for t in texts], np.uint32)
-        words, index = np.unique(np.concatenate(texts), return_inverse=True)
+        words, index, uses = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+        # Common words get the low numbers, so that the numbers of a text take less space.
+        order = np.argsort(-uses, kind="stable")
+        words, index = words[order], np.argsort(order)[index]
         learnt = np.repeat([not held_out for _, held_out, _ in rows], lengths)
         counts = np.bincount(index[learnt], minlength=len(words))
         docs = pd.DataFrame([r[:2] for r in rows], columns=["doc_id", "held_out"])
         return pd.DataFrame(
-            [((int(rows[0][2]) << 24) + number, words.tobytes(), counts.tobytes(), _packed(index), lengths.tobytes(), len(index), len(words), docs.to_json(orient="values"))],
+            [((int(rows[0][2]) << 24) + number, words.tobytes(), _packed(counts), _packed(index), lengths.tobytes(), len(index), len(words), docs.to_json(orient="values"))],
             columns=_names(_CHUNK),
         )
 
@@ -145,8 +145,8 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 _CHUNK = "chunk long, words binary, counts binary, index binary, lengths binary, n_tokens long, n_words long, docs string"
 _WORDS = "part int, chunk long, words binary, counts binary"
 _SUMS = "part int, chunk long, sums binary, learnt long, different long"
-_BIGRAMS = "part int, chunk long, contexts binary, runs binary, totals binary, words binary, general binary, counts binary"
-_SCORES = "part int, chunk long, scores binary"
+_BIGRAMS = "part int, chunk long, contexts binary, runs binary, words binary, counts binary"
+_PAIRS = "part int, chunk long, pairs binary"
 
 
 def _names(schema: str) -> list[str]:
@@ -159,9 +159,11 @@ def _deal_words(parts: int):
         edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
         for batch in batches:
             for chunk, words, counts in zip(batch["chunk"], batch["words"], batch["counts"]):
-                words, counts = np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int64)
+                words, counts = np.frombuffer(words, np.uint64), _unpacked(counts)
+                order = np.argsort(words)
+                words, counts = words[order], counts[order]
                 cuts = [0, *np.searchsorted(words, edges), len(words)]
-                yield pd.DataFrame([(i, chunk, words[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))], columns=_names(_WORDS))
+                yield pd.DataFrame([(i, chunk, words[a:b].tobytes(), _packed(counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))], columns=_names(_WORDS))
     return run
 
 
@@ -170,8 +172,8 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     words = [np.frombuffer(w, np.uint64) for w in rows["words"]]
     ends = np.cumsum([0, *map(len, words)])
     _, place = np.unique(np.concatenate(words), return_inverse=True)
-    sums = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), np.int64)).astype(np.int64)
-    out = rows[["part", "chunk"]].assign(sums=[sums[place[a:b]].tobytes() for a, b in zip(ends, ends[1:])], learnt=0, different=0)
+    sums = np.bincount(place, np.concatenate([*map(_unpacked, rows["counts"])])).astype(np.int64)
+    out = rows[["part", "chunk"]].assign(sums=[_packed(sums[place[a:b]]) for a, b in zip(ends, ends[1:])], learnt=0, different=0)
     out.iloc[0, -2:] = sums.sum(), (sums > 0).sum()
     return out
 
@@ -182,11 +184,13 @@ class Chunk:
     def __init__(self, row: pd.Series, sums: pd.DataFrame, shards: int) -> None:
         self.words, index = np.frombuffer(row["words"], np.uint64), _unpacked(row["index"])
         self.index, self.lengths = index, np.frombuffer(row["lengths"], np.uint32)
-        self.counts = np.frombuffer(b"".join(sums.sort_values("part")["sums"]), np.int64)
+        # The sums come in the order of the words' hashes.
+        self.counts = np.empty(len(self.words), np.int64)
+        self.counts[np.argsort(self.words)] = np.concatenate([*map(_unpacked, sums.sort_values("part")["sums"])])
         self.docs = pd.DataFrame(json.loads(row["docs"]), columns=["doc_id", "held_out"])
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
         # Texts end with the end mark, so each begins after one.
-        context = np.append(np.searchsorted(self.words, END), index[:-1])
+        context = np.append(np.flatnonzero(self.words == END)[0], index[:-1])
         bigrams, self.place = np.unique(context * len(self.words) + index, return_inverse=True)
         self.context, self.word = np.divmod(bigrams, len(self.words))
         own = (mix(self.words) % np.uint64(shards)).astype(np.int64)
@@ -195,21 +199,20 @@ class Chunk:
         self.cuts = np.searchsorted(shard[self.order], np.arange(shards + 1))
 
 
-def _deal_bigrams(total: int, shards: int):
+def _deal_bigrams(shards: int):
     """The distinct bigrams of a chunk by shard, with how often each is learnt in the chunk."""
     def run(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         chunk = Chunk(rows.iloc[0], sums, shards)
         learnt = ~chunk.docs["held_out"].to_numpy(bool)[chunk.doc]
-        counts = np.bincount(chunk.place[learnt], minlength=len(chunk.word)).astype(np.uint32)
-        general = quantise(np.log10(np.maximum(chunk.counts, 1) / (total + 1)))
+        counts = np.bincount(chunk.place[learnt], minlength=len(chunk.word))
         out = []
         for shard, (a, b) in enumerate(zip(chunk.cuts, chunk.cuts[1:])):
             some = chunk.order[a:b]
             contexts, runs = np.unique(chunk.context[some], return_counts=True)
             word = chunk.word[some]
             out.append((
-                shard, rows["chunk"].iloc[0], chunk.words[contexts].tobytes(), runs.astype(np.uint32).tobytes(), chunk.counts[contexts].tobytes(),
-                (chunk.words[word] >> np.uint64(32)).astype(np.uint32).tobytes(), general[word].tobytes(), counts[some].tobytes(),
+                shard, rows["chunk"].iloc[0], chunk.words[contexts].tobytes(), _packed(runs),
+                (chunk.words[word] >> np.uint64(32)).astype(np.uint32).tobytes(), _packed(counts[some]),
             ))
         return pd.DataFrame(out, columns=_names(_BIGRAMS))
     return run
@@ -218,31 +221,30 @@ def _deal_bigrams(total: int, shards: int):
 def _score_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """Train the shard's trie on its bigrams and find those of each chunk in it."""
     read = lambda column, kind: np.frombuffer(b"".join(rows[column]), kind)
-    runs = read("runs", np.uint32)
-    context, n = np.repeat(read("contexts", np.uint64), runs), np.repeat(read("totals", np.int64), runs)
-    word, general, counts = read("words", np.uint32), restore(read("general", np.uint16)), read("counts", np.uint32)
-    weight = 1 + n**SPREAD
+    runs, counts = (np.concatenate([*map(_unpacked, rows[column])]) for column in ("runs", "counts"))
+    context, word = np.repeat(read("contexts", np.uint64), runs), read("words", np.uint32)
 
     learnt = np.flatnonzero(counts)
     learnt = learnt[np.lexsort((word[learnt], context[learnt]))]
     c, w = context[learnt], word[learnt]
     first = np.flatnonzero(np.append(True, (c[1:] != c[:-1]) | (w[1:] != w[:-1]))[:len(c)])
-    pairs = np.add.reduceat(counts[learnt].astype(float), first) if len(first) else np.zeros(0)
-    one = learnt[first]
-    smooth = (pairs + weight[one] * 10 ** general[one]) / (n[one] + weight[one])
+    sums = np.add.reduceat(counts[learnt], first) if len(first) else counts[:0]
     with tempfile.TemporaryDirectory() as folder:
-        seen, score = Trie(c[first], w[first], quantise(np.log10(smooth)), folder).find(context, word)
-    score = quantise(np.where(seen, score, general + np.log10(weight / (n + weight))))
+        pairs = Trie(c[first], w[first], sums, folder).find(context, word)
     ends = np.cumsum([0, *(len(w) // 4 for w in rows["words"])])
-    return rows[["part", "chunk"]].assign(scores=[score[a:b].tobytes() for a, b in zip(ends, ends[1:])])
+    return rows[["part", "chunk"]].assign(pairs=[_packed(pairs[a:b]) for a, b in zip(ends, ends[1:])])
 
 
 def _score_texts(total: int, different: int, shards: int):
-    """Add up the scores of each text's words."""
+    """Smooth the share of each bigram in its context, and add up the scores of each text's words."""
     def run(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         chunk = Chunk(rows.iloc[0], found[found["sums"].notna()], shards)
-        score = np.empty(len(chunk.word))
-        score[chunk.order] = restore(np.frombuffer(b"".join(found[found["scores"].notna()].sort_values("part")["scores"]), np.uint16))
+        pairs = np.empty(len(chunk.word))
+        pairs[chunk.order] = np.concatenate([*map(_unpacked, found[found["pairs"].notna()].sort_values("part")["pairs"])])
+        general = 10 ** quantised(np.log10(np.maximum(chunk.counts, 1) / (total + 1)))
+        n = chunk.counts[chunk.context]
+        weight = 1 + n**SPREAD
+        score = quantised(np.log10((pairs + weight * general[chunk.word]) / (n + weight)))
         add = lambda values: np.bincount(chunk.doc, values, len(chunk.docs))
         return chunk.docs.assign(
             n_tokens=chunk.lengths.astype(np.int64), n_known=add((chunk.counts > 0)[chunk.index]).astype(np.int64), train_tokens=total,
@@ -265,9 +267,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     total, different = sums.agg(F.coalesce(F.sum("learnt"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
 
     by_chunk = chunks.select("chunk", "words", "index", "lengths", "docs").groupBy("chunk")
-    bigrams = by_chunk.cogroup(sums.select("chunk", "part", "sums").groupBy("chunk")).applyInPandas(_deal_bigrams(total, shards), _BIGRAMS)
-    scores = bigrams.groupBy("part").applyInPandas(_score_shard, _SCORES)
-    found = sums.select("chunk", "part", "sums").unionByName(scores, allowMissingColumns=True)
+    bigrams = by_chunk.cogroup(sums.select("chunk", "part", "sums").groupBy("chunk")).applyInPandas(_deal_bigrams(shards), _BIGRAMS)
+    pairs = bigrams.groupBy("part").applyInPandas(_score_shard, _PAIRS)
+    found = sums.select("chunk", "part", "sums").unionByName(pairs, allowMissingColumns=True)
     return by_chunk.cogroup(found.groupBy("chunk")).applyInPandas(
         _score_texts(total, different, shards), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

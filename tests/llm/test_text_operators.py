@@ -194,6 +194,22 @@ def test_language_model_has_more_shards_for_more_text(spark, monkeypatch):
     assert score_texts(table, F.lit(False)).count() == 40
 
 
+def test_language_model_sends_few_bytes_for_a_bigram(spark, monkeypatch):
+    score_shard = language_model._score_shard
+
+    def score_packed_shard(rows):
+        found = score_shard(rows)
+        sent = sum(rows[c].map(len).sum() for c in rows.columns if rows[c].dtype == object)
+        contexts, bigrams = rows["contexts"].map(len).sum() // 8, rows["words"].map(len).sum() // 4
+        # Besides the hashes, and for the answer, hardly more than a byte each.
+        assert sent < 9 * contexts + 5 * bigrams and found["pairs"].map(len).sum() < bigrams
+        return found
+
+    monkeypatch.setattr(language_model, "_score_shard", score_packed_shard)
+    table = spark.createDataFrame([(i, " ".join(prose(i, 5000)), "a") for i in range(8)], DOC)
+    assert score_texts(table, F.col("doc_id") == 3).count() == 8
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     rows = [(1, side, 0, "user", "Hi") for side in (True, False)] + [(1, True, 1, "assistant", "Yes"), (1, False, 1, "assistant", None), (2, True, 0, None, "Only")]
